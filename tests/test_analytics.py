@@ -33,6 +33,7 @@ QUERIES = [
     "state_shipping_flows",
     "installment_profile_by_payment_type",
     "order_status_counts",
+    "buyer_seller_distance_by_state",
 ]
 
 
