@@ -27,10 +27,17 @@ def normalize_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def blank_sql(name: str) -> str:
+    """SQL text of ``is_blank`` for a column name."""
+    q = f"`{name}`"
+    return f"({q} IS NULL OR trim(CAST({q} AS STRING)) = '')"
+
+
 def is_blank(c: Column | str) -> Column:
     """NULL, or empty after removing leading and trailing U+0020 spaces (a tab is not blank)."""
-    col = _col(c)
-    return col.isNull() | (F.trim(col.cast("string")) == F.lit(""))
+    if isinstance(c, str):
+        return F.expr(blank_sql(c))
+    return c.isNull() | (F.trim(c.cast("string")) == F.lit(""))
 
 
 def strip_unicode_space(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.text import is_blank, normalize_name
+from marketlake.functions.text import blank_sql, normalize_name
 from marketlake.functions.timeutil import parse_date_text
 from marketlake.specs import TableSpec
 
@@ -48,11 +48,7 @@ def drop_blank_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     keys = [normalize_name(k) for k in keys]
     if not keys:
         return df
-    keep: Column | None = None
-    for k in keys:
-        ok = ~is_blank(k)
-        keep = ok if keep is None else keep & ok
-    return df.filter(keep)
+    return df.filter(F.expr(" AND ".join(f"NOT {blank_sql(k)}" for k in keys)))
 
 
 def cast_date_columns(df: DataFrame, date_columns: Iterable[str]) -> DataFrame:

@@ -272,7 +272,7 @@ def review_response_time_by_score(t: TrustedTables) -> DataFrame:
     return agg.select(
         "review_score",
         "reviews",
-        round_ratio("_s", F.col("reviews") * 3600, 2).alias("avg_hours"),
+        round_ratio("_s", "reviews * 3600", 2).alias("avg_hours"),
         (F.col("_max") / F.lit(3600.0)).alias("max_hours"),
         percent("_in72", "reviews").alias("share_within_72h_pct"),
     )

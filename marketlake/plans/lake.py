@@ -192,7 +192,7 @@ def landed_file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
         "path",
         parts[0].alias("zone"),
         parts[1].alias("table_name"),
-        round_ratio("length", F.lit(1024), 1).alias("size_kb"),
+        round_ratio("length", 1024, 1).alias("size_kb"),
         F.col("length").alias("_bytes"),
     )
 
@@ -208,7 +208,7 @@ def raw_zone_stats(spark: SparkSession, inventory: DataFrame, zones=ZONES) -> Da
         .select(
             "zone",
             F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"),
-            round_ratio(F.coalesce("_bytes", F.lit(0)), F.lit(1024), 1).alias("size_kb"),
+            round_ratio("coalesce(_bytes, 0)", 1024, 1).alias("size_kb"),
             "_i",
         )
         .orderBy("_i")

@@ -9,7 +9,7 @@ held-out flag so quality can be measured on rows the model never saw.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,12 +24,22 @@ from marketlake.functions.timeutil import calendar_days
 from marketlake.operators.current_state import current_rows
 from marketlake.plans.analytics import geolocation_zip_centroids
 from marketlake.plans.reports import product_categories
+from marketlake.session import new_run_root
 from marketlake.sources.tables import TrustedTables
 
 HOLDOUT_SHARE = 0.2
 SEED = 7
 
 
+def fit_and_persist(pipeline: Pipeline, train: DataFrame, path: str | None, name: str) -> PipelineModel:
+    """Fit ``pipeline``, save the fitted model under ``path`` (a fresh run folder of the lake
+    when None) and return it as loaded back, so scoring uses the persisted model."""
+    model = pipeline.fit(train)
+    target = path or f"{new_run_root(train.sparkSession, 'models')}/{name}"
+    model.write().overwrite().save(target)
+    return PipelineModel.load(target)
+
+
 def _holdout(order_id: str = "order_id", share: float = HOLDOUT_SHARE) -> F.Column:
     """Deterministic held-out flag from a hash of the order id."""
     return (F.pmod(F.xxhash64(order_id), F.lit(1000)) < int(share * 1000)).alias("in_holdout")
@@ -93,7 +103,7 @@ def negative_review_features(t: TrustedTables) -> DataFrame:
     )
 
 
-def negative_review_classifier(t: TrustedTables) -> DataFrame:
+def negative_review_classifier(t: TrustedTables, model_path: str | None = None) -> DataFrame:
     """Logistic regression of a low score on order features; scores every order.
 
     Returns order_id, negative_probability, predicted_negative, label (NULL when unreviewed)
@@ -113,7 +123,7 @@ def negative_review_classifier(t: TrustedTables) -> DataFrame:
         ]
     )
     train = data.filter(F.col("label").isNotNull() & ~F.col("in_holdout"))
-    model = pipeline.fit(train)
+    model = fit_and_persist(pipeline, train, model_path, "negative_review_classifier")
     scored = model.transform(data)
     return scored.select(
         "order_id",
@@ -172,7 +182,9 @@ def delivery_features(t: TrustedTables) -> DataFrame:
     )
 
 
-def delivery_days_forecast(t: TrustedTables, reg_param: float = 0.1) -> DataFrame:
+def delivery_days_forecast(
+    t: TrustedTables, reg_param: float = 0.1, model_path: str | None = None
+) -> DataFrame:
     """Ridge regression of calendar delivery days on buyer and seller state, category
     (one-hot), distance, weight and purchase month; predicts every order.
 
@@ -206,7 +218,7 @@ def delivery_days_forecast(t: TrustedTables, reg_param: float = 0.1) -> DataFram
         ]
     )
     train = data.filter(F.col("delivery_days").isNotNull() & ~F.col("in_holdout"))
-    model = pipeline.fit(train)
+    model = fit_and_persist(pipeline, train, model_path, "delivery_days_forecast")
     return model.transform(data).select(
         "order_id", F.col("prediction").alias("predicted_days"), "delivery_days", "in_holdout"
     )

@@ -25,8 +25,8 @@ class RawTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        spec(name)
-        return self.spark.read.parquet(self.path(name))
+        """The table with its declared schema (no footer inference on the driver)."""
+        return self.spark.read.schema(spec(name).schema).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
