@@ -24,6 +24,15 @@ def _trusted(spark: SparkSession, source_dir: str) -> TrustedTables:
     return TrustedTables.from_raw(spark, source_dir)
 
 
+def distinct_by_order(df: DataFrame) -> DataFrame:
+    """Distinct whole rows, hash-partitioned by ``order_id``.
+
+    Partitioning by order first satisfies both the de-duplication (order_id is one of the
+    row's columns) and any later grouping or join on ``order_id``, so one shuffle serves all.
+    """
+    return df.repartition("order_id").distinct()
+
+
 def buyer_orders(t: TrustedTables) -> DataFrame:
     """(customer_unique_id, customer_state, order_id, order_purchase_timestamp) per joined row."""
     return t.shop_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
@@ -69,7 +78,7 @@ def buyer_purchase_summary(t: TrustedTables) -> DataFrame:
         )
     )
     paid = (
-        t.order_payments.distinct()
+        distinct_by_order(t.order_payments)
         .groupBy("order_id")
         .agg(F.sum(cents("payment_value")).alias("_paid"))
     )
@@ -93,26 +102,29 @@ def buyer_purchase_summary(t: TrustedTables) -> DataFrame:
 
 
 def _month_index(ts) -> F.Column:
-    return F.year(ts) * 12 + F.month(ts)
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def _month_label(index: F.Column) -> F.Column:
+    return F.format_string("%04d-%02d", F.floor(index / 12), index % 12 + 1)
 
 
 def buyer_cohort_retention(t: TrustedTables) -> DataFrame:
-    """Buyers by month of first purchase, and how many buy in each later month."""
+    """Buyers by month of first purchase, and how many buy in each later month.
+
+    Purchases are first reduced to distinct (buyer, month) pairs, so a buyer with thousands
+    of orders weighs at most one row per month before the first-month join.
+    """
     bo = buyer_orders(t).filter(F.col("order_purchase_timestamp").isNotNull())
-    first = bo.groupBy("customer_unique_id").agg(
-        F.min("order_purchase_timestamp").alias("_first")
-    )
-    months = (
-        bo.select("customer_unique_id", _month_index(F.col("order_purchase_timestamp")).alias("_m"))
-        .distinct()
-        .join(first, "customer_unique_id")
-        .select(
-            "customer_unique_id",
-            year_month("_first").alias("cohort_month"),
-            (F.col("_m") - _month_index(F.col("_first"))).cast("int").alias("months_since"),
-        )
-    )
-    agg = months.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("buyers"))
+    months = bo.select(
+        "customer_unique_id", _month_index(F.col("order_purchase_timestamp")).alias("_m")
+    ).distinct()
+    first = months.groupBy("customer_unique_id").agg(F.min("_m").alias("_first"))
+    since = months.join(first, "customer_unique_id").select(
+        _month_label(F.col("_first")).alias("cohort_month"),
+        (F.col("_m") - F.col("_first")).cast("int").alias("months_since"),
+    )
+    agg = since.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("buyers"))
     cohort = Window.partitionBy("cohort_month")
     return agg.withColumn(
         "cohort_size",

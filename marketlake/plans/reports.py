@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numeric import cents, mean_cents, percent, round_cents, round_ratio
 from marketlake.functions.timeutil import calendar_days, elapsed_days, year_month
 from marketlake.operators.topk import top_k
+from marketlake.session import ensure_checkpoint_dir
 from marketlake.sources.tables import TrustedTables
 
 # Delivery-time buckets: (label, first day, last day); the last bucket is open-ended.
@@ -389,11 +390,17 @@ def top_categories(monthly: DataFrame, n: int = 5) -> list[str]:
     return [r["category"] for r in rows]
 
 
-def top_category_trend_wide(t: TrustedTables, n: int = 5) -> DataFrame:
-    """One row per month where a top category has orders, one zero-filled column per category."""
-    monthly = monthly_category_counts(t)
+def _monthly_once(t: TrustedTables) -> DataFrame:
+    """The monthly category series, computed once and checkpointed to the shared checkpoint
+    folder: it is small (months x categories) and both the top-N choice and the pivot read it,
+    so the joins and distinct counts behind it run once and lineage stops here."""
+    ensure_checkpoint_dir(t.spark)
+    return monthly_category_counts(t).checkpoint(eager=True)
+
+
+def _trend_wide(monthly: DataFrame, n: int) -> DataFrame:
     names = sorted(top_categories(monthly, n))
-    wide = (
+    return (
         monthly.filter(F.col("category").isin(names))
         .groupBy("year_month")
         .pivot("category", names)
@@ -401,7 +408,11 @@ def top_category_trend_wide(t: TrustedTables, n: int = 5) -> DataFrame:
         .na.fill(0, subset=names)
         .orderBy("year_month")
     )
-    return wide
+
+
+def top_category_trend_wide(t: TrustedTables, n: int = 5) -> DataFrame:
+    """One row per month where a top category has orders, one zero-filled column per category."""
+    return _trend_wide(_monthly_once(t), n)
 
 
 def top_category_trend(t: TrustedTables, n: int = 5) -> DataFrame:
@@ -410,10 +421,11 @@ def top_category_trend(t: TrustedTables, n: int = 5) -> DataFrame:
     Months where none of the top categories has orders are absent. Built by pivoting on the
     n chosen names and unpivoting again, so no month x category grid is ever cross-joined.
     """
-    wide = top_category_trend_wide(t, n)
+    monthly = _monthly_once(t)
+    wide = _trend_wide(monthly, n)
     names = [c for c in wide.columns if c != "year_month"]
     if not names:
-        return monthly_category_counts(t).limit(0)
+        return monthly.limit(0)
     long = wide.unpivot(
         ["year_month"], [F.col(f"`{c}`") for c in names], "category", "total_orders"
     )

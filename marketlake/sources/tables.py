@@ -41,19 +41,20 @@ class TrustedTables:
     written by the cleaning job.
     """
 
-    def __init__(self, loader):
+    def __init__(self, spark: SparkSession, loader):
+        self.spark = spark
         self._loader = loader
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, folder: str) -> TrustedTables:
         raw = RawTables(spark, folder)
-        return cls(lambda name: to_trusted(raw.read(name), spec(name), stamp=False))
+        return cls(spark, lambda name: to_trusted(raw.read(name), spec(name), stamp=False))
 
     @classmethod
     def from_zone(cls, spark: SparkSession, trusted_root: str) -> TrustedTables:
         root = trusted_root.rstrip("/")
-        return cls(lambda name: spark.read.parquet(f"{root}/{name}"))
+        return cls(spark, lambda name: spark.read.parquet(f"{root}/{name}"))
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
