@@ -259,6 +259,40 @@ def monthly_revenue_and_orders(t: TrustedTables) -> DataFrame:
     )
 
 
+def seller_monthly_revenue(t: TrustedTables) -> DataFrame:
+    """Per seller and month of each order's first purchase time: item rows, distinct orders,
+    item revenue and freight (the seller-side view of the monthly revenue report).
+
+    Months come from one row per order, so repeated order rows do not multiply items; a hot
+    seller's rows are combined map-side before the shuffle on (seller, month).
+    """
+    months = (
+        t.shop_orders.filter(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("order_purchase_timestamp").alias("_ts"))
+        .select("order_id", year_month("_ts").alias("year_month"))
+    )
+    agg = (
+        t.order_items.select("order_id", "seller_id", "price", "freight_value")
+        .join(months, "order_id")
+        .groupBy("seller_id", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum(cents("price")).alias("_p"),
+            F.sum(cents("freight_value")).alias("_f"),
+        )
+    )
+    return agg.select(
+        "seller_id",
+        "year_month",
+        "items",
+        "orders",
+        round_cents("_p").alias("revenue"),
+        round_cents("_f").alias("freight"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reviews and time patterns
 # ---------------------------------------------------------------------------------------
@@ -549,6 +583,10 @@ def run_monthly_revenue_and_orders(spark: SparkSession, source_dir: str) -> Data
     return monthly_revenue_and_orders(_trusted(spark, source_dir))
 
 
+def run_seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return seller_monthly_revenue(_trusted(spark, source_dir))
+
+
 def run_review_response_time_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_response_time_by_score(_trusted(spark, source_dir))
 

@@ -43,9 +43,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV with an explicit schema (no inference), text kept byte for byte."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Read header CSV with an explicit schema, text kept byte for byte.
+
+    Without a schema the types are inferred (an extra pass over the data; a zip code such
+    as '01310' would become a number), so production reads always pass one.
+    """
+    reader = spark.read.options(**READ_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

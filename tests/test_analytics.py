@@ -34,6 +34,7 @@ QUERIES = [
     "installment_profile_by_payment_type",
     "order_status_counts",
     "buyer_seller_distance_by_state",
+    "seller_monthly_revenue",
 ]
 
 

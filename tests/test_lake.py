@@ -202,3 +202,14 @@ def test_trusted_zone_reader_matches_clean_on_read(spark, odd_lake):
     b = R.payment_methods(TrustedTables.from_raw(spark, sf_dir("odd"))).collect()
     assert a == b
 
+
+
+def test_sql_reports_over_temporary_views(spark):
+    from marketlake.plans.sql import report_sql
+    from marketlake.sources.catalog import register_views
+
+    t = TrustedTables.from_raw(spark, sf_dir("odd"))
+    register_views({s.sql_name: t.read(s.name) for s in TABLES})
+    for name in SQL_REPORTS:
+        by_sql = [tuple(r) for r in spark.sql(report_sql(name)).collect()]
+        assert by_sql == [tuple(r) for r in getattr(R, name)(t).collect()], name
