@@ -391,7 +391,11 @@ def geolocation_zip_centroids(t: TrustedTables) -> DataFrame:
 
 
 def buyer_seller_distance_by_state(t: TrustedTables) -> DataFrame:
-    """Mean great-circle distance between buyer and seller zip centroids, per buyer state."""
+    """Mean great-circle distance between buyer and seller zip centroids, per buyer state.
+
+    Items are reduced to (order, seller) with a count before the joins; the count weights the
+    distance, so the mean is still over item rows.
+    """
     loc = geolocation_zip_centroids(t).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     cust_loc = loc.select(
         F.col("zip_prefix").alias("customer_zip_code_prefix"),
@@ -403,9 +407,11 @@ def buyer_seller_distance_by_state(t: TrustedTables) -> DataFrame:
         F.col("lat").alias("s_lat"),
         F.col("lng").alias("s_lng"),
     )
+    per_order_seller = t.order_items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     rows = (
-        t.order_items.select("order_id", "seller_id")
-        .join(t.shop_orders.select("order_id", "customer_id"), "order_id")
+        per_order_seller.join(t.shop_orders.select("order_id", "customer_id"), "order_id")
         .join(
             t.customers.select("customer_id", "customer_zip_code_prefix", "customer_state"),
             "customer_id",
@@ -414,10 +420,11 @@ def buyer_seller_distance_by_state(t: TrustedTables) -> DataFrame:
         .join(cust_loc, "customer_zip_code_prefix")
         .join(sell_loc, "seller_zip_code_prefix")
     )
+    km = great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))
     agg = rows.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.avg(great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))).alias("_km"),
-        F.count_if(F.col("seller_state") == F.col("customer_state")).alias("_same"),
+        F.sum("_n").alias("items"),
+        (F.sum(km * F.col("_n")) / F.sum("_n")).alias("_km"),
+        F.sum(F.when(F.col("seller_state") == F.col("customer_state"), F.col("_n")).otherwise(0)).alias("_same"),
     )
     return agg.select(
         "customer_state",
@@ -479,19 +486,30 @@ def seller_handoff_compliance(t: TrustedTables) -> DataFrame:
 
 
 def state_shipping_flows(t: TrustedTables) -> DataFrame:
-    """Items, distinct orders, mean freight and price from each seller state to each buyer state."""
+    """Items, distinct orders, mean freight and price from each seller state to each buyer state.
+
+    Items are first reduced to one row per (order, seller) carrying counts and cent sums, so
+    the joins to sellers, orders and customers move one row per order and seller instead of
+    one per item (a hot seller's items are combined map-side). Each reduced row meets every
+    matching order row, so repeated order rows still count again.
+    """
+    per_order_seller = t.order_items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(cents("freight_value")).alias("_f"),
+        F.count("freight_value").alias("_fn"),
+        F.sum(cents("price")).alias("_p"),
+    )
     rows = (
-        t.order_items.select("order_id", "seller_id", "price", "freight_value")
-        .join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+        per_order_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
         .join(t.shop_orders.select("order_id", "customer_id"), "order_id")
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
     )
     agg = rows.groupBy("seller_state", "customer_state").agg(
-        F.count(F.lit(1)).alias("total_items"),
+        F.sum("_n").alias("total_items"),
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum(cents("freight_value")).alias("_f"),
-        F.count("freight_value").alias("_fn"),
-        F.sum(cents("price")).alias("_p"),
+        F.sum("_f").alias("_f"),
+        F.sum("_fn").alias("_fn"),
+        F.sum("_p").alias("_p"),
     )
     return agg.select(
         "seller_state",
