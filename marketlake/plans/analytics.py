@@ -164,6 +164,7 @@ def category_pair_cooccurrence(t: TrustedTables) -> DataFrame:
     """
     sets = (
         t.order_items.select("order_id", "product_id")
+        .distinct()
         .join(product_categories(t), "product_id")
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category")).alias("cats"))

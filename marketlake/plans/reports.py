@@ -54,6 +54,15 @@ def product_categories(t: TrustedTables) -> DataFrame:
     )
 
 
+def items_per_order_product(t: TrustedTables) -> DataFrame:
+    """(order_id, product_id, n_items): item rows collapsed per order and product.
+
+    Orders often repeat a product, so joins to the product catalog move fewer rows, and a
+    hot product's rows are combined map-side before its shuffle.
+    """
+    return t.order_items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n_items"))
+
+
 def _reviews_per_order(t: TrustedTables) -> DataFrame:
     """One row per order_id: review rows, sum and count of non-NULL scores."""
     return t.order_reviews.groupBy("order_id").agg(
@@ -114,10 +123,10 @@ def negative_review_rate_by_category(
         F.count_if(F.col("review_score") <= max_score).alias("n_negative"),
     )
     items = (
-        t.order_items.select("order_id", "product_id")
+        items_per_order_product(t)
         .join(product_categories(t), "product_id")
         .groupBy("order_id", "category")
-        .agg(F.count(F.lit(1)).alias("n_items"))
+        .agg(F.sum("n_items").alias("n_items"))
     )
     agg = (
         items.join(reviews, "order_id")
@@ -248,7 +257,11 @@ def monthly_category_counts(t: TrustedTables) -> DataFrame:
     orders = t.shop_orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id", year_month("order_purchase_timestamp").alias("year_month")
     )
-    items = t.order_items.select("order_id", "product_id").join(product_categories(t), "product_id")
+    items = (
+        t.order_items.select("order_id", "product_id")
+        .distinct()
+        .join(product_categories(t), "product_id")
+    )
     return (
         orders.join(items.select("order_id", "category"), "order_id")
         .groupBy("year_month", "category")
@@ -312,15 +325,15 @@ def rating_by_category(t: TrustedTables, k: int = 10) -> DataFrame:
         (F.col("score_sum") * F.col("n_order_rows")).alias("w_s"),
         (F.col("score_n") * F.col("n_order_rows")).alias("w_n"),
     )
-    items = t.order_items.select("order_id", "product_id").join(product_categories(t), "product_id")
+    items = items_per_order_product(t).join(product_categories(t), "product_id")
     agg = (
-        items.select("order_id", "category")
+        items.select("order_id", "category", "n_items")
         .join(per_order, "order_id")
         .groupBy(F.col("category").alias("categoria"))
         .agg(
-            F.sum("w_s").alias("_s"),
-            F.sum("w_n").alias("_n"),
-            F.sum("w").alias("total_reviews"),
+            F.sum(F.col("w_s") * F.col("n_items")).alias("_s"),
+            F.sum(F.col("w_n") * F.col("n_items")).alias("_n"),
+            F.sum(F.col("w") * F.col("n_items")).alias("total_reviews"),
         )
     )
     ranked = agg.select(
