@@ -164,7 +164,6 @@ def category_pair_cooccurrence(t: TrustedTables) -> DataFrame:
     """
     sets = (
         t.order_items.select("order_id", "product_id")
-        .distinct()
         .join(product_categories(t), "product_id")
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category")).alias("cats"))
@@ -394,8 +393,9 @@ def geolocation_zip_centroids(t: TrustedTables) -> DataFrame:
 def buyer_seller_distance_by_state(t: TrustedTables) -> DataFrame:
     """Mean great-circle distance between buyer and seller zip centroids, per buyer state.
 
-    Items are reduced to (order, seller) with a count before the joins; the count weights the
-    distance, so the mean is still over item rows.
+    Items are reduced to (order, seller) with a count within the shuffle by order that the
+    join to orders needs anyway; the count weights the distance, so the mean is still over
+    item rows.
     """
     loc = geolocation_zip_centroids(t).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     cust_loc = loc.select(
@@ -408,8 +408,10 @@ def buyer_seller_distance_by_state(t: TrustedTables) -> DataFrame:
         F.col("lat").alias("s_lat"),
         F.col("lng").alias("s_lng"),
     )
-    per_order_seller = t.order_items.groupBy("order_id", "seller_id").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_order_seller = (
+        t.order_items.repartition("order_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     rows = (
         per_order_seller.join(t.shop_orders.select("order_id", "customer_id"), "order_id")
@@ -489,21 +491,26 @@ def seller_handoff_compliance(t: TrustedTables) -> DataFrame:
 def state_shipping_flows(t: TrustedTables) -> DataFrame:
     """Items, distinct orders, mean freight and price from each seller state to each buyer state.
 
-    Items are first reduced to one row per (order, seller) carrying counts and cent sums, so
-    the joins to sellers, orders and customers move one row per order and seller instead of
-    one per item (a hot seller's items are combined map-side). Each reduced row meets every
-    matching order row, so repeated order rows still count again.
+    Items are hash-partitioned by order once; that one shuffle serves both their reduction to
+    one row per (order, seller), carrying counts and cent sums, and the join to orders, so
+    the later joins move one row per order and seller instead of one per item. Sellers, a
+    small dimension, join last. Each reduced row meets every matching order row, so repeated
+    order rows still count again.
     """
-    per_order_seller = t.order_items.groupBy("order_id", "seller_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(cents("freight_value")).alias("_f"),
-        F.count("freight_value").alias("_fn"),
-        F.sum(cents("price")).alias("_p"),
+    per_order_seller = (
+        t.order_items.repartition("order_id")
+        .groupBy("order_id", "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(cents("freight_value")).alias("_f"),
+            F.count("freight_value").alias("_fn"),
+            F.sum(cents("price")).alias("_p"),
+        )
     )
     rows = (
-        per_order_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
-        .join(t.shop_orders.select("order_id", "customer_id"), "order_id")
+        per_order_seller.join(t.shop_orders.select("order_id", "customer_id"), "order_id")
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id")
     )
     agg = rows.groupBy("seller_state", "customer_state").agg(
         F.sum("_n").alias("total_items"),
