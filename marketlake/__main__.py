@@ -3,7 +3,7 @@
     python -m marketlake land      --source DIR --lake ROOT
     python -m marketlake clean     --lake ROOT
     python -m marketlake register  --lake ROOT [--database NAME]
-    python -m marketlake publish   --lake ROOT [--refined URI]
+    python -m marketlake publish   --lake ROOT [--refined URI] [--buckets N]
     python -m marketlake all       --source DIR --lake ROOT
     python -m marketlake report    NAME --source DIR [--out URI] [--show N]
     python -m marketlake list
@@ -36,15 +36,19 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="marketlake", description=__doc__.split("\n")[0])
     p.add_argument("--master", default=None)
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("land", "all"):
-        s = sub.add_parser(name)
-        s.add_argument("--source", required=True)
-        s.add_argument("--lake", required=True)
-    for name in ("clean", "register", "publish"):
+    for name in ("land", "all", "clean", "register", "publish"):
         s = sub.add_parser(name)
+        if name in ("land", "all"):
+            s.add_argument("--source", required=True)
         s.add_argument("--lake", required=True)
         s.add_argument("--database", default="marketlake_trusted")
         s.add_argument("--refined", default=None)
+        s.add_argument(
+            "--buckets",
+            type=int,
+            default=0,
+            help="bucket the order tables by order_id into N buckets before publishing",
+        )
     r = sub.add_parser("report")
     r.add_argument("name")
     r.add_argument("--source", required=True)
@@ -82,10 +86,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("clean", "all"):
         lake.clean_raw_zone(spark, paths).show()
     if args.command in ("register", "all"):
-        lake.register_trusted_tables(spark, paths, getattr(args, "database", "marketlake_trusted")).show()
+        lake.register_trusted_tables(spark, paths, args.database).show()
     if args.command in ("publish", "all"):
-        refined = getattr(args, "refined", None) or paths.refined
-        trusted = TrustedTables.from_zone(spark, paths.trusted)
+        refined = args.refined or paths.refined
+        if args.buckets > 0:
+            lake.bucket_order_tables(spark, paths, args.buckets, args.database).show()
+            trusted = lake.order_bucketed_tables(spark, paths, args.database)
+        else:
+            trusted = TrustedTables.from_zone(spark, paths.trusted)
         lake.publish_reports(spark, trusted, refined).show(truncate=False)
     return 0
 

@@ -293,6 +293,56 @@ def register_trusted_tables(
     return spark.createDataFrame(rows, REGISTRATION_SCHEMA)
 
 
+# Trusted tables joined on order_id, and the column each is bucketed by.
+ORDER_BUCKETED = ("shop_orders", "order_items", "order_payments", "order_reviews")
+
+
+def bucket_order_tables(
+    spark: SparkSession,
+    paths: LakePaths,
+    buckets: int,
+    database: str = catalog.DEFAULT_DATABASE,
+    names: Iterable[str] = ORDER_BUCKETED,
+) -> DataFrame:
+    """Write the order-keyed trusted tables as catalog tables bucketed and sorted by
+    ``order_id`` under ``trusted_by_order/``.
+
+    With the same bucket count on every table, joins between them on ``order_id`` read
+    matching buckets side by side and need no shuffle; choose ``buckets`` so one bucket of
+    the largest table is a few hundred MB. Returns (table_name, buckets, row_count).
+    """
+    catalog.ensure_database(spark, database, f"{paths.root}/catalog/{database}.db")
+    rows = []
+    for name in names:
+        s = spec(name)
+        obs = Observation(f"bucket_{name}")
+        table = f"`{database}`.`{s.sql_name}_by_order`"
+        (
+            spark.read.parquet(paths.trusted_table(name))
+            .observe(obs, _count_metric())
+            .write.mode("overwrite")
+            .bucketBy(buckets, "order_id")
+            .sortBy("order_id")
+            .option("path", f"{paths.root}/trusted_by_order/{name}")
+            .saveAsTable(table)
+        )
+        rows.append((f"{s.sql_name}_by_order", buckets, int(obs.get["rows"])))
+    return spark.createDataFrame(rows, "table_name string, buckets int, row_count bigint")
+
+
+def order_bucketed_tables(
+    spark: SparkSession, paths: LakePaths, database: str = catalog.DEFAULT_DATABASE
+) -> TrustedTables:
+    """Trusted tables where the order-keyed ones come from their bucketed catalog tables."""
+
+    def load(name: str) -> DataFrame:
+        if name in ORDER_BUCKETED:
+            return spark.table(f"`{database}`.`{spec(name).sql_name}_by_order`")
+        return spark.read.parquet(paths.trusted_table(name))
+
+    return TrustedTables(spark, load)
+
+
 def sql_report(spark: SparkSession, name: str, database: str = catalog.DEFAULT_DATABASE):
     """One standalone SQL report, resolved through the catalog (not by path)."""
     with catalog.current_database(spark, database):

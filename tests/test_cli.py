@@ -30,8 +30,9 @@ def test_list_and_report(scratch_dir):
 
 def test_whole_lake(scratch_dir):
     lake_root = os.path.join(scratch_dir, "lake")
-    done = _run("all", "--source", sf_dir("sf0.001"), "--lake", lake_root)
+    done = _run("all", "--source", sf_dir("sf0.001"), "--lake", lake_root, "--buckets", "4")
     assert done.returncode == 0, done.stderr[-2000:]
     for folder in ("q1_ticket_por_estado", "q5_ordenes_mes_categoria"):
         assert os.path.isdir(os.path.join(lake_root, "refined", folder))
     assert os.path.isdir(os.path.join(lake_root, "trusted", "shop_orders"))
+    assert os.path.isdir(os.path.join(lake_root, "trusted_by_order", "order_items"))

@@ -213,3 +213,24 @@ def test_sql_reports_over_temporary_views(spark):
     for name in SQL_REPORTS:
         by_sql = [tuple(r) for r in spark.sql(report_sql(name)).collect()]
         assert by_sql == [tuple(r) for r in getattr(R, name)(t).collect()], name
+
+
+def test_bucketed_order_tables_join_without_shuffle(spark, odd_lake):
+    paths, _ = odd_lake
+    L.clean_raw_zone(spark, paths)
+    out = {r["table_name"]: r for r in L.bucket_order_tables(spark, paths, 4, "odd_bucketed").collect()}
+    assert out["orders_by_order"]["row_count"] == spark.read.parquet(paths.trusted_table("shop_orders")).count()
+    t = L.order_bucketed_tables(spark, paths, "odd_bucketed")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = t.shop_orders.select("order_id", "order_status").join(
+            t.order_items.select("order_id", "price"), "order_id"
+        )
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        same = R.payment_methods(t).collect() == R.payment_methods(TrustedTables.from_raw(spark, sf_dir("odd"))).collect()
+        assert same
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
