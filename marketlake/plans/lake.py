@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import round_ratio
-from marketlake.operators.clean import drop_blank_keys, to_trusted
+from marketlake.operators.clean import to_trusted
 from marketlake.plans import reports as R
 from marketlake.plans.sql import SQL_REPORTS, report_sql
 from marketlake.session import lake_root, new_run_root
@@ -512,25 +512,32 @@ def run_catalog_sql_report_run(spark: SparkSession, source_dir: str) -> DataFram
     return run_sql_reports(spark)
 
 
+def _refined_for_run(spark: SparkSession, job: str) -> str:
+    """The configured refined zone, or a fresh one under this run's lake folder."""
+    configured = spark.conf.get(REFINED_ROOT_CONF, None)
+    return configured.rstrip("/") if configured else _run_paths(spark, job).refined
+
+
 def run_refined_report_publishing(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _run_paths(spark, "refined_report_publishing")
-    t = TrustedTables.from_raw(spark, source_dir)
-    return publish_reports(spark, t, paths.refined)
+    refined = _refined_for_run(spark, "refined_report_publishing")
+    return publish_reports(spark, TrustedTables.from_raw(spark, source_dir), refined)
 
 
 def run_refined_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _run_paths(spark, "refined_freshness")
-    publish_reports(spark, TrustedTables.from_raw(spark, source_dir), paths.refined)
-    return refined_freshness(spark, paths.refined)
+    refined = _refined_for_run(spark, "refined_freshness")
+    publish_reports(spark, TrustedTables.from_raw(spark, source_dir), refined)
+    return refined_freshness(spark, refined)
 
 
 __all__ = [
     "EmptyRawZoneError",
     "LakePaths",
+    "bucket_order_tables",
     "clean_raw_zone",
-    "drop_blank_keys",
+    "enforce_raw_zone_gate",
     "land_raw_zone",
     "landed_file_inventory",
+    "order_bucketed_tables",
     "publish_reports",
     "raw_zone_gate",
     "raw_zone_stats",
@@ -538,4 +545,5 @@ __all__ = [
     "register_trusted_tables",
     "run_sql_reports",
     "source_file_manifest",
+    "write_trusted_from_source",
 ]

@@ -234,3 +234,23 @@ def test_bucketed_order_tables_join_without_shuffle(spark, odd_lake):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_typed_source_cleans_straight_to_trusted(spark, scratch_dir):
+    paths = L.LakePaths(scratch_dir)
+    raw = RawTables(spark, sf_dir("odd"))
+    before, after = L.write_trusted_from_source(spark, raw.read("shop_orders"), spec("shop_orders"), paths)
+    written = spark.read.parquet(paths.trusted_table("shop_orders"))
+    assert before == raw.read("shop_orders").count() and after == written.count() < before
+    _same_multiset(written.drop("ingested_at"), TrustedTables.from_raw(spark, sf_dir("odd")).shop_orders)
+
+
+def test_publishing_honours_configured_refined_root(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "remote-like")
+    spark.conf.set(L.REFINED_ROOT_CONF, root)
+    try:
+        summary = L.run_refined_report_publishing(spark, sf_dir("sf0.001")).collect()
+    finally:
+        spark.conf.unset(L.REFINED_ROOT_CONF)
+    assert all(r["path"].startswith(root) for r in summary)
+    assert os.path.isdir(os.path.join(root, "q3_entrega_vs_score"))
