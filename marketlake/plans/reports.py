@@ -270,6 +270,33 @@ def monthly_category_orders(t: TrustedTables) -> DataFrame:
     return monthly_category_counts(t).orderBy(*monthly_order())
 
 
+def calendar_month_category_orders(t: TrustedTables) -> DataFrame:
+    """Seasonality: distinct orders per calendar month (1-12, all years together) and
+    category, with that month's share of the category's distinct orders.
+
+    An order counts once per month and category it has items in (all statuses, purchase time
+    not NULL). The share is over the category's distinct orders in all months, so an order
+    whose rows fall in two months counts in each month but once in the total.
+    """
+    orders = t.shop_orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", F.month("order_purchase_timestamp").alias("month")
+    )
+    items = t.order_items.select("order_id", "product_id").join(product_categories(t), "product_id")
+    keyed = orders.join(items.select("order_id", "category"), "order_id")
+    per_month = keyed.groupBy("month", "category").agg(F.count_distinct("order_id").alias("orders"))
+    per_category = keyed.groupBy("category").agg(F.count_distinct("order_id").alias("_all"))
+    return (
+        per_month.join(per_category, "category")
+        .select(
+            F.col("month").cast("int").alias("month"),
+            "category",
+            "orders",
+            percent("orders", "_all").alias("share_of_category_pct"),
+        )
+        .orderBy("month", F.col("orders").desc(), "category")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # SQL reports (column names as the SQL reports publish them)
 # ---------------------------------------------------------------------------------------
@@ -475,6 +502,10 @@ def run_monthly_category_orders(spark: SparkSession, source_dir: str) -> DataFra
     return monthly_category_orders(_trusted(spark, source_dir))
 
 
+def run_calendar_month_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar_month_category_orders(_trusted(spark, source_dir))
+
+
 def run_best_selling_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return best_selling_categories(_trusted(spark, source_dir))
 
