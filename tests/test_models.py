@@ -1,4 +1,4 @@
-"""Learning tasks judged on held-out orders and by brute-force checks of the clustering."""
+"""Learning tasks measured on held-out orders, and the clustering checked by brute force."""
 
 import numpy as np
 import pytest
