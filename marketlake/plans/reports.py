@@ -69,18 +69,27 @@ def _reviews_per_order(t: TrustedTables) -> DataFrame:
 
 
 def ticket_by_state_core(t: TrustedTables, status: str | None, k: int) -> DataFrame:
-    """Mean payment row and distinct orders per customer state (shared by two reports)."""
+    """Mean payment row and distinct orders per customer state (shared by two reports).
+
+    Payments are reduced to (cents, rows) per order inside the order shuffle that the join to
+    orders needs anyway (no shuffle at all when both tables are bucketed by order), then the
+    joined rows move to the customer join. Each reduced row meets every matching order row
+    and customer row, so the mean is still over the joined payment rows.
+    """
     orders = t.shop_orders
     if status is not None:
         orders = orders.filter(F.col("order_status") == F.lit(status))
+    payments = t.order_payments.groupBy("order_id").agg(
+        F.sum(cents("payment_value")).alias("_c"), F.count("payment_value").alias("_n")
+    )
     joined = (
         orders.select("order_id", "customer_id")
+        .join(payments, "order_id")
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
-        .join(t.order_payments.select("order_id", "payment_value"), "order_id")
     )
     agg = joined.groupBy("customer_state").agg(
-        F.sum(cents("payment_value")).alias("_cents"),
-        F.count("payment_value").alias("_n"),
+        F.sum("_c").alias("_cents"),
+        F.sum("_n").alias("_n"),
         F.count_distinct("order_id").alias("total_orders"),
     )
     ranked = agg.select(
