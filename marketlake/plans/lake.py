@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -75,6 +76,19 @@ def _count_metric():
     return F.count(F.lit(1)).alias("rows")
 
 
+# Spark jobs submitted at once by the lake jobs: small tables run beside big ones and a big
+# job's stragglers do not leave the cluster idle. 1 runs them one after another.
+DEFAULT_CONCURRENCY = 4
+
+
+def _in_parallel(fn, items: list, concurrency: int) -> list:
+    """``[fn(x) for x in items]``, with up to ``concurrency`` Spark jobs in flight."""
+    if concurrency <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return list(pool.map(fn, items))
+
+
 def source_tables(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None):
     """Source tables in a folder of ``<table>.parquet``; a missing table maps to None."""
     raw = RawTables(spark, source_dir)
@@ -96,22 +110,23 @@ def land_raw_zone(
     sources: Mapping[str, DataFrame | None],
     paths: LakePaths,
     specs: Iterable[TableSpec] = TABLES,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Write each source table as header CSV under ``raw/<zone>/<table>/``, overwriting.
 
     Returns one row per expected table: rows landed (all rows, repeated and blank-key rows
     included), or status 'missing' with NULL rows when the source is absent; the run goes on.
     """
-    rows = []
-    for s in specs:
+
+    def land(s: TableSpec) -> tuple:
         df = sources.get(s.name)
         if df is None:
-            rows.append((s.name, s.zone, None, "missing"))
-            continue
+            return (s.name, s.zone, None, "missing")
         obs = Observation(f"land_{s.name}")
         write_csv(df.observe(obs, _count_metric()), paths.raw_table(s))
-        rows.append((s.name, s.zone, int(obs.get["rows"]), "landed"))
-    return spark.createDataFrame(rows, LANDING_SCHEMA)
+        return (s.name, s.zone, int(obs.get["rows"]), "landed")
+
+    return spark.createDataFrame(_in_parallel(land, list(specs), concurrency), LANDING_SCHEMA)
 
 
 def read_landed(spark: SparkSession, paths: LakePaths, s: TableSpec) -> DataFrame:
@@ -148,21 +163,24 @@ def clean_table(spark: SparkSession, paths: LakePaths, s: TableSpec) -> tuple |
 
 
 def clean_raw_zone(
-    spark: SparkSession, paths: LakePaths, specs: Iterable[TableSpec] = TABLES
+    spark: SparkSession,
+    paths: LakePaths,
+    specs: Iterable[TableSpec] = TABLES,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """The cleaning job: every landed table to its trusted Parquet table, with an audit.
 
     A table missing from the raw zone gives no trusted table and an audit row of NULLs. Each
     trusted table is replaced whole, so a rerun after a stop rewrites every table.
     """
-    rows = []
-    for s in specs:
+
+    def clean(s: TableSpec) -> tuple:
         counts = clean_table(spark, paths, s)
         if counts is None:
-            rows.append((s.name, None, None, None))
-        else:
-            rows.append((s.name, counts[0], counts[1], counts[0] - counts[1]))
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+            return (s.name, None, None, None)
+        return (s.name, counts[0], counts[1], counts[0] - counts[1])
+
+    return spark.createDataFrame(_in_parallel(clean, list(specs), concurrency), AUDIT_SCHEMA)
 
 
 def write_trusted_from_source(
@@ -370,13 +388,17 @@ def refined_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else f"{lake_root(spark)}/refined"
 
 
-def publish_reports(spark: SparkSession, t: TrustedTables, root: str) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, t: TrustedTables, root: str, concurrency: int = DEFAULT_CONCURRENCY
+) -> DataFrame:
     """Run the five Spark reports, write each to ``<root>/<folder>`` and summarise.
 
     Each report is computed once per write; its row count is observed during the write.
+    ``seconds`` is each report's own wall time (reports may overlap).
     """
-    rows = []
-    for name, folder, report in PUBLISHED_REPORTS:
+
+    def publish(entry) -> tuple:
+        name, folder, report = entry
         start = time.perf_counter()
         obs = Observation(f"publish_{name}")
         path = f"{root.rstrip('/')}/{folder}"
@@ -387,7 +409,9 @@ def publish_reports(spark: SparkSession, t: TrustedTables, root: str) -> DataFra
             .option("compression", "snappy")
             .parquet(path)
         )
-        rows.append((name, int(obs.get["rows"]), path, time.perf_counter() - start))
+        return (name, int(obs.get["rows"]), path, time.perf_counter() - start)
+
+    rows = _in_parallel(publish, list(PUBLISHED_REPORTS), concurrency)
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)
 
 
