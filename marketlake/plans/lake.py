@@ -297,18 +297,19 @@ def register_trusted_tables(
     paths: LakePaths,
     database: str = catalog.DEFAULT_DATABASE,
     specs: Iterable[TableSpec] = TABLES,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Register every trusted table under its SQL name and report what a count returns."""
     catalog.ensure_database(spark, database, f"{paths.root}/catalog/{database}.db")
-    rows = []
-    for s in specs:
-        location = paths.trusted_table(s.name)
-        if not path_exists(spark, location):
-            continue
-        qualified = catalog.register_parquet_table(spark, database, s.sql_name, location)
-        table = spark.table(qualified)
-        rows.append((s.sql_name, s.name, len(table.columns), table.count()))
-    return spark.createDataFrame(rows, REGISTRATION_SCHEMA)
+    present = [s for s in specs if path_exists(spark, paths.trusted_table(s.name))]
+    for s in present:
+        catalog.register_parquet_table(spark, database, s.sql_name, paths.trusted_table(s.name))
+
+    def count(s: TableSpec) -> tuple:
+        table = spark.table(f"`{database}`.`{s.sql_name}`")
+        return (s.sql_name, s.name, len(table.columns), table.count())
+
+    return spark.createDataFrame(_in_parallel(count, present, concurrency), REGISTRATION_SCHEMA)
 
 
 # Trusted tables joined on order_id, and the column each is bucketed by.
@@ -369,9 +370,14 @@ def sql_report(spark: SparkSession, name: str, database: str = catalog.DEFAULT_D
     return df
 
 
-def run_sql_reports(spark: SparkSession, database: str = catalog.DEFAULT_DATABASE) -> DataFrame:
+def run_sql_reports(
+    spark: SparkSession,
+    database: str = catalog.DEFAULT_DATABASE,
+    concurrency: int = DEFAULT_CONCURRENCY,
+) -> DataFrame:
     """Run the five SQL reports by name and return their row counts."""
-    rows = [(name, sql_report(spark, name, database).count()) for name in SQL_REPORTS]
+    reports = [(name, sql_report(spark, name, database)) for name in SQL_REPORTS]
+    rows = _in_parallel(lambda r: (r[0], r[1].count()), reports, concurrency)
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
