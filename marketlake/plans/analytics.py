@@ -363,30 +363,49 @@ def weekday_hour_order_counts(t: TrustedTables) -> DataFrame:
 def geolocation_zip_centroids(t: TrustedTables) -> DataFrame:
     """One location per zip prefix: mean plausible coordinates, main state, city count.
 
-    The result has at most one row per possible zip prefix, so its size is bounded by the
-    prefix space, not by the number of geolocation points.
+    Three aggregations keyed by zip (coordinates; states; folded city names) replace one
+    aggregation with two distinct counts, which would copy every row once per distinct
+    column; their outputs are all partitioned by zip, so joining them adds no shuffle. The
+    result has at most one row per possible zip prefix.
     """
-    g = t.geolocation
+    g = t.geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_prefix")
     plausible = is_plausible(F.col("geolocation_lat"), F.col("geolocation_lng"))
-    per_zip = g.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).agg(
+    per_zip = g.groupBy("zip_prefix").agg(
         F.count(F.lit(1)).alias("points"),
         F.avg(F.when(plausible, F.col("geolocation_lat"))).alias("lat"),
         F.avg(F.when(plausible, F.col("geolocation_lng"))).alias("lng"),
-        F.count_distinct("geolocation_state").alias("state_count"),
-        F.count_distinct(city_fold_simple("geolocation_city")).alias("city_count"),
     )
-    main_state = (
-        g.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix"), "geolocation_state")
+    states = (
+        g.groupBy("zip_prefix", "geolocation_state")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("zip_prefix")
         .agg(
             F.min_by(
                 "geolocation_state", F.struct((-F.col("n")).alias("a"), F.col("geolocation_state"))
-            ).alias("main_state")
+            ).alias("main_state"),
+            F.count("geolocation_state").alias("state_count"),
         )
     )
-    return per_zip.join(main_state, "zip_prefix").select(
-        "zip_prefix", "points", "lat", "lng", "main_state", "state_count", "city_count"
+    cities = (
+        g.select("zip_prefix", city_fold_simple("geolocation_city").alias("city"))
+        .filter(F.col("city").isNotNull())
+        .groupBy("zip_prefix", "city")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("zip_prefix")
+        .agg(F.count(F.lit(1)).alias("city_count"))
+    )
+    return (
+        per_zip.join(states, "zip_prefix", "left")
+        .join(cities, "zip_prefix", "left")
+        .select(
+            "zip_prefix",
+            "points",
+            "lat",
+            "lng",
+            "main_state",
+            F.coalesce("state_count", F.lit(0)).cast("long").alias("state_count"),
+            F.coalesce("city_count", F.lit(0)).cast("long").alias("city_count"),
+        )
     )
 
 
