@@ -13,6 +13,7 @@ ORDERED = {
     "late_delivery_rate_by_state",
     "installment_profile_by_payment_type",
     "order_status_counts",
+    "review_answer_backlog",
 }
 
 QUERIES = [
@@ -35,6 +36,7 @@ QUERIES = [
     "order_status_counts",
     "buyer_seller_distance_by_state",
     "seller_monthly_revenue",
+    "review_answer_backlog",
 ]
 
 
