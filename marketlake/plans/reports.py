@@ -117,24 +117,25 @@ def negative_review_rate_by_category(
     Every review meets every item of its order (order status and existence do not matter).
     A NULL score counts in the total only. Categories with fewer than ``min_reviews`` rows are
     dropped; the top k rates are kept.
+
+    Reviews are reduced to counts per order, items pick those counts up in the order join,
+    and the counts are summed per product before the product catalog is joined, so the
+    catalog join sees one row per product and a hot product is combined map-side.
     """
     reviews = t.order_reviews.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_if(F.col("review_score") <= max_score).alias("n_negative"),
     )
-    items = (
+    per_product = (
         t.order_items.select("order_id", "product_id")
-        .join(product_categories(t), "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.count(F.lit(1)).alias("n_items"))
+        .join(reviews, "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("n_reviews").alias("_t"), F.sum("n_negative").alias("_neg"))
     )
     agg = (
-        items.join(reviews, "order_id")
+        per_product.join(product_categories(t), "product_id")
         .groupBy("category")
-        .agg(
-            F.sum(F.col("n_items") * F.col("n_reviews")).alias("total_reviews"),
-            F.sum(F.col("n_items") * F.col("n_negative")).alias("negative_reviews"),
-        )
+        .agg(F.sum("_t").alias("total_reviews"), F.sum("_neg").alias("negative_reviews"))
         .filter(F.col("total_reviews") >= min_reviews)
     )
     ranked = agg.select(
@@ -339,7 +340,8 @@ def rating_by_category(t: TrustedTables, k: int = 10) -> DataFrame:
     """Top-k English categories by mean review score over review x order row x item rows.
 
     Reviews of orders missing from the orders table drop out; an order with two order rows
-    counts twice. No minimum count.
+    counts twice. No minimum count. Weights are summed per product before the product
+    catalog is joined, so that join sees one row per product.
     """
     order_rows = t.shop_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_order_rows"))
     per_order = _reviews_per_order(t).join(order_rows, "order_id").select(
@@ -348,15 +350,19 @@ def rating_by_category(t: TrustedTables, k: int = 10) -> DataFrame:
         (F.col("score_sum") * F.col("n_order_rows")).alias("w_s"),
         (F.col("score_n") * F.col("n_order_rows")).alias("w_n"),
     )
-    items = t.order_items.select("order_id", "product_id").join(product_categories(t), "product_id")
-    agg = (
-        items.select("order_id", "category")
+    per_product = (
+        t.order_items.select("order_id", "product_id")
         .join(per_order, "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("w_s").alias("_s"), F.sum("w_n").alias("_n"), F.sum("w").alias("_w"))
+    )
+    agg = (
+        per_product.join(product_categories(t), "product_id")
         .groupBy(F.col("category").alias("categoria"))
         .agg(
-            F.sum("w_s").alias("_s"),
-            F.sum("w_n").alias("_n"),
-            F.sum("w").alias("total_reviews"),
+            F.sum("_s").alias("_s"),
+            F.sum("_n").alias("_n"),
+            F.sum("_w").alias("total_reviews"),
         )
     )
     ranked = agg.select(
