@@ -29,7 +29,7 @@ from marketlake.plans.sql import SQL_REPORTS, report_sql
 from marketlake.session import lake_root, new_run_root
 from marketlake.sources import catalog
 from marketlake.sources.csvzone import read_csv, read_header, schema_for_header, write_csv
-from marketlake.sources.files import list_data_files, path_exists
+from marketlake.sources.files import glob_matches, list_data_files, path_exists
 from marketlake.sources.tables import RawTables, TrustedTables
 from marketlake.specs import SPECS, TABLES, ZONES, TableSpec, spec
 
@@ -263,17 +263,21 @@ def source_file_manifest(spark: SparkSession, folder: str, manifest_path: str |
     listing = list_data_files(spark, folder).select(
         F.element_at(F.split("path", "/"), -1).alias("filename"), F.col("length").alias("size_bytes")
     ).filter(F.col("filename").endswith(".csv"))
-    records = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(f"{folder.rstrip('/')}/*.csv")
-        .select(F.col("_metadata.file_name").alias("filename"))
-        .groupBy("filename")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    pattern = f"{folder.rstrip('/')}/*.csv"
+    if glob_matches(spark, pattern):
+        records = (
+            spark.read.option("header", "true")
+            .option("multiLine", "true")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .csv(pattern)
+            .select(F.col("_metadata.file_name").alias("filename"))
+            .groupBy("filename")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+        )
+    else:
+        records = spark.createDataFrame([], "filename string, row_count bigint")
     manifest = listing.join(records, "filename", "left").select(
         "filename",
         "size_bytes",

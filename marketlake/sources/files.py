@@ -28,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern`` (a missing parent counts as no match)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty data file under ``root``: (path, modificationTime, length).
 

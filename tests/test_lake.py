@@ -254,3 +254,19 @@ def test_publishing_honours_configured_refined_root(spark, scratch_dir):
         spark.conf.unset(L.REFINED_ROOT_CONF)
     assert all(r["path"].startswith(root) for r in summary)
     assert os.path.isdir(os.path.join(root, "q3_entrega_vs_score"))
+
+
+def test_manifest_of_folder_without_csv_is_empty(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "host")
+    os.makedirs(folder)
+    assert L.source_file_manifest(spark, folder).count() == 0
+
+
+def test_empty_source_table_lands_and_cleans(spark, scratch_dir):
+    paths = L.LakePaths(scratch_dir)
+    empty = spark.createDataFrame([], spec("sellers").schema)
+    landed = L.land_raw_zone(spark, {"sellers": empty}, paths, [spec("sellers")]).collect()
+    assert [(r["status"], r["rows_landed"]) for r in landed] == [("landed", 0)]
+    audit = L.clean_raw_zone(spark, paths, [spec("sellers")]).collect()
+    assert [(r["rows_before"], r["rows_after"], r["rows_dropped"]) for r in audit] == [(0, 0, 0)]
+    assert spark.read.parquet(paths.trusted_table("sellers")).columns[-1] == "ingested_at"
