@@ -210,10 +210,9 @@ def review_score_by_delivery_bucket(t: TrustedTables, buckets=DELIVERY_BUCKETS)
     ).orderBy("min_days")
 
 
-def top_sellers_by_revenue(
-    t: TrustedTables, status: str = "delivered", min_orders: int = 50, k: int = 20
-) -> DataFrame:
-    """Top-k sellers by summed item price on orders with the exact status.
+def seller_scores(t: TrustedTables, status: str = "delivered", min_orders: int = 50) -> DataFrame:
+    """Per seller with at least ``min_orders`` orders of the exact status: revenue, distinct
+    orders and mean review score over item x review rows (unranked).
 
     Rows are order row x item x review x seller (all inner): an order without a review adds
     nothing, one with two reviews counts each item twice, a repeated order row counts again.
@@ -250,7 +249,33 @@ def top_sellers_by_revenue(
         "total_orders",
         round_ratio("_s", "_n", 3).alias("avg_review_score"),
     )
-    return top_k(ranked, "total_revenue", ["seller_id"], k)
+    return ranked
+
+
+def top_sellers_by_revenue(
+    t: TrustedTables, status: str = "delivered", min_orders: int = 50, k: int = 20
+) -> DataFrame:
+    """Top-k sellers by summed item price on orders with the exact status.
+
+    Rows are order row x item x review x seller (all inner): an order without a review adds
+    nothing, one with two reviews counts each item twice, a repeated order row counts again.
+    """
+    return top_k(seller_scores(t, status, min_orders), "total_revenue", ["seller_id"], k)
+
+
+def top_rated_sellers(
+    t: TrustedTables, status: str = "delivered", min_orders: int = 50, k: int = 20
+) -> DataFrame:
+    """Top-k sellers by mean review score among sellers with at least ``min_orders`` orders
+    of the exact status; equal scores go to the higher revenue, then the smaller seller id.
+    The same rows as the revenue ranking, ranked by rating instead of volume."""
+    scores = seller_scores(t, status, min_orders)
+    order = [
+        F.col("avg_review_score").desc_nulls_last(),
+        F.col("total_revenue").desc_nulls_last(),
+        F.col("seller_id").asc_nulls_last(),
+    ]
+    return scores.orderBy(*order).limit(k)
 
 
 def monthly_category_counts(t: TrustedTables) -> DataFrame:
@@ -514,6 +539,10 @@ def run_top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return top_sellers_by_revenue(_trusted(spark, source_dir))
 
 
+def run_top_rated_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return top_rated_sellers(_trusted(spark, source_dir))
+
+
 def run_monthly_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_category_orders(_trusted(spark, source_dir))
 
