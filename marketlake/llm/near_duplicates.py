@@ -6,8 +6,8 @@ exponent of a base close to 1 (Ertl, "SetSketch", 2021). Sketches of parts merge
 maximum, and two registers agree with a probability close to the sets' Jaccard similarity.
 
 Bands of registers put similar documents into common buckets. Within a bucket, documents are
-compared with a few pivots, never all with all at once: a large group of copies falls together
-after one pivot, and only buckets that still hold unconnected documents get further pivots,
+compared with a few pivots, the most central ones first, never all with all at once: a large
+group of copies falls together after one pivot, and only buckets that still hold unconnected documents get further pivots,
 eight times as many each time, until every bucket is settled. Candidates that pass a
 likelihood test on both sketches are confirmed on their full shingle sets.
 """
@@ -15,6 +15,7 @@ likelihood test on both sketches are confirmed on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,12 @@ SIMILAR_PERCENT = 85
 #: 24 bands of 6 registers: a pair at 85% similarity misses every bucket once in 80,000 times.
 BANDS, BAND_REGISTERS = 24, 6
 REGISTERS = BANDS * BAND_REGISTERS
+#: Bands compared before all others.
+FIRST_BANDS = 2
 #: Register scale: rate of the exponential hashes, base of the exponents, largest exponent.
 RATE, BASE, LARGEST = 20.0, 1.001, 65_535
 #: Candidates stay unless the sketches make the similarity unlikely by this log-likelihood ratio.
-DOUBT = 12.0
+DOUBT = 8.0
 
 _ODD = np.random.default_rng(20_210_101).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.random.default_rng(20_210_102).integers(0, 2**63, REGISTERS, dtype=np.uint64)
@@ -145,6 +148,21 @@ def _confirmed(percent: int):
     return keep
 
 
+@contextmanager
+def _early_filter(spark: SparkSession):
+    """Let Spark filter a join's large side by a Bloom filter of the other side before the shuffle."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
+    before = {name: spark.conf.get(prefix + name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(prefix + name) if value is None else spark.conf.set(prefix + name, value)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder, name: str) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
     sides = pairs
@@ -159,7 +177,10 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, fo
     )
     asked = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = folder.write(asked.join(sets.select("node", *ROW_KEY), "node"), f"{name}_wanted")
-    found = folder.write(texts.join(wanted, ROW_KEY).dropDuplicates(["node"]).select("node", "text"), f"{name}_texts")
+    with _early_filter(folder.spark):
+        found = folder.write(
+            texts.join(wanted.where("node >= 0"), ROW_KEY).dropDuplicates(["node"]).select("node", "text"), f"{name}_texts"
+        )
     sides = possible
     for end in ("b", "a"):
         sides = sides.join(found.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
@@ -193,46 +214,51 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
     )
     width = 2 * BAND_REGISTERS
     bands = [F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)]
-    members = sets.select("node", F.explode(F.array(*bands)).alias("bucket"))
-
-    pivots = folder.write(
-        members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1"), "pivots_1"
-    )
-    met = folder.write(members.join(pivots, "bucket").where("node <> pivot").select("bucket", "node", "pivot", "n"), "met_1")
-    pairs = met.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = _links(pairs, sets, texts, percent, folder, "round_1")
-    roots = connected_components(links, folder, "groups_1")
-    rest = met.where("n > 2").select("bucket", "node")
-    step, per_bucket = 1, 1
+    members = sets.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+    shared = folder.write(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    crowd = folder.write(members.join(shared, "bucket"), "crowd")
+    # The original of many copies shares more buckets with more documents than any copy does.
+    central = folder.write(crowd.groupBy("node").agg((-F.sum("n")).alias("order")), "central")
+    rest = crowd.join(central, "node").select("band", "bucket", "node", "order")
+
+    links = roots = None
+    step, per_bucket = 0, 1
     while True:
-        step, per_bucket = step + 1, per_bucket * 8
-        rest = folder.write(
-            rest.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")), f"rest_{step}"
-        )
+        step += 1
+        if roots is None:
+            labelled = rest.withColumn("root", F.col("node"))
+        else:
+            labelled = rest.join(roots, "node", "left").select(*rest.columns, F.coalesce("root", "node").alias("root"))
+        rest = folder.write(labelled, f"rest_{step}")
         mixed = folder.write(
             rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"),
             f"mixed_{step}",
         )
-        if mixed.isEmpty():
+        if roots is not None and mixed.isEmpty():
             break
         rest = rest.join(mixed, "bucket", "left_semi")
+        # The first bands connect most copies, so the other bands have few pairs left to compare.
+        now = rest.where(F.col("band") < FIRST_BANDS) if step == 1 else rest
         place = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(per_bucket))
         pivots = folder.write(
-            rest.groupBy("bucket", place.alias("place"))
-            .agg(F.min(F.struct("node", "root")).alias("p"))
+            now.groupBy("bucket", place.alias("place"))
+            .agg(F.min(F.struct("order", "node", "root")).alias("p"))
             .select("bucket", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root")),
             f"pivots_{step}",
         )
         pairs = (
-            rest.join(pivots, "bucket")
+            now.join(pivots, "bucket")
             .where("root <> pivot_root")
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
             .distinct()
         )
-        links = links.unionByName(_links(pairs, sets, texts, percent, folder, f"round_{step}"))
+        found = _links(pairs, sets, texts, percent, folder, f"round_{step}")
+        links = found if links is None else links.unionByName(found)
         roots = connected_components(links, folder, f"groups_{step}")
         used = pivots.select("bucket", F.col("pivot").alias("node"))
-        rest = rest.select("bucket", "node").join(used, ["bucket", "node"], "left_anti")
+        rest = rest.drop("root").join(used, ["bucket", "node"], "left_anti")
+        if step > 1:
+            per_bucket *= 8
 
     linked = sets.select("node", "first").join(roots, "node")
     heads = folder.write(linked.groupBy("root").agg(F.min("first").alias("head")), "heads")
