@@ -15,7 +15,6 @@ likelihood test on both sketches are confirmed on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.staging import ROW_KEY, RunFolder, read_table, with_row_key
+from marketlake.llm.staging import ROW_KEY, RunFolder, early_filter, read_table, with_row_key
 
 SHINGLE_WORDS = 5
 #: Two documents are linked from this Jaccard similarity on, in percent.
@@ -148,21 +147,6 @@ def _confirmed(percent: int):
     return keep
 
 
-@contextmanager
-def _early_filter(spark: SparkSession):
-    """Let Spark filter a join's large side by a Bloom filter of the other side before the shuffle."""
-    prefix = "spark.sql.optimizer.runtime.bloomFilter."
-    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
-    before = {name: spark.conf.get(prefix + name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(prefix + name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(prefix + name) if value is None else spark.conf.set(prefix + name, value)
-
-
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder, name: str) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
     sides = pairs
@@ -177,7 +161,7 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, fo
     )
     asked = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = folder.write(asked.join(sets.select("node", *ROW_KEY), "node"), f"{name}_wanted")
-    with _early_filter(folder.spark):
+    with early_filter(folder.spark):
         found = folder.write(
             texts.join(wanted.where("node >= 0"), ROW_KEY).dropDuplicates(["node"]).select("node", "text"), f"{name}_texts"
         )

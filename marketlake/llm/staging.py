@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,21 @@ class RunFolder:
         self._written.remove(name)
 
 
+@contextmanager
+def early_filter(spark: SparkSession):
+    """Let Spark filter a join's large side by a Bloom filter of the other side before the shuffle."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
+    before = {name: spark.conf.get(prefix + name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(prefix + name) if value is None else spark.conf.set(prefix + name, value)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
