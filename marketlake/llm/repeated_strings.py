@@ -1,6 +1,6 @@
 """Remove byte strings that the corpus has seen before.
 
-Every string of 100 bytes is named after its smallest 16-byte gram, so equal strings bear equal
+Every string of 100 bytes is named after its smallest 40-byte gram, so equal strings bear equal
 names wherever they stand. Neighbouring strings with one name form a piece. Equal pieces are
 counted together; where one name has different pieces, their texts are put in suffix order,
 in bounded bins, and strings that meet there are equal. Names with more pieces than a bin
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.staging import ROW_KEY, RunFolder, early_filter, read_table, with_row_key
 from marketlake.llm.suffix_order import shared_prefixes, suffix_array
 
-STRING, GRAM = 100, 16
+STRING, GRAM = 100, 40
 #: Pieces put in suffix order together.
 BIN_PIECES = 64
 

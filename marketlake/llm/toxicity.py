@@ -118,9 +118,8 @@ class Restorer:
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
-        tokens = set(text.split())
-        disguised = {t.strip(".,;:\"()[]&?!*#%") for t in tokens if not t.isalpha()}
-        disguised = {t for t in disguised if not t.isalpha() and any(map(str.isalpha, t))}
+        tokens = {t.strip(".,;:\"()[]&?!*#%") for t in set(text.split())}
+        disguised = {t for t in tokens if not t.isalpha() and any(map(str.isalpha, t))}
         if _REPEATED.search(text):
             disguised |= {t for t in tokens if _REPEATED.search(t)}
         disguised |= {m.group() for m in _SPACED.finditer(text)}
