@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.numeric import round_ratio
 from marketlake.operators.clean import to_trusted
@@ -90,11 +91,14 @@ def _in_parallel(fn, items: list, concurrency: int) -> list:
 
 
 def source_tables(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None):
-    """Source tables in a folder of ``<table>.parquet``; a missing table maps to None."""
+    """Source tables in a folder of ``<table>.parquet`` with the names and columns they have.
+
+    A missing table maps to None.
+    """
     raw = RawTables(spark, source_dir)
     out: dict[str, DataFrame | None] = {}
     for name in names or SPECS:
-        out[name] = raw.read(name) if path_exists(spark, raw.path(name)) else None
+        out[name] = spark.read.parquet(raw.path(name)) if path_exists(spark, raw.path(name)) else None
     return out
 
 
@@ -130,8 +134,12 @@ def land_raw_zone(
 
 
 def read_landed(spark: SparkSession, paths: LakePaths, s: TableSpec) -> DataFrame:
-    """A landed table read back with its raw schema: text exact, no inference."""
-    return read_csv(spark, paths.raw_table(s), s.schema)
+    """A landed table read back with its raw types: text exact, no inference.
+
+    Columns beyond the declared ones are text.
+    """
+    path = paths.raw_table(s)
+    return read_csv(spark, path, schema_for_header(read_header(spark, path), s.schema))
 
 
 # ---------------------------------------------------------------------------------------
@@ -145,12 +153,19 @@ def clean_table(spark: SparkSession, paths: LakePaths, s: TableSpec) -> tuple |
     """Clean one landed table into ``trusted/<table>``; returns (before, after) or None if absent.
 
     The raw file's own header decides the column order; names are normalised (a collision is
-    an error) and typed by the spec. Before and after counts are observed during the write.
+    an error) and typed by the spec. Dates are read as text and parsed leniently: an unreadable
+    one becomes NULL and its row stays. Before and after counts are observed during the write.
     """
     raw_path = paths.raw_table(s)
     if not path_exists(spark, raw_path):
         return None
     schema = schema_for_header(read_header(spark, raw_path), s.schema)
+    missing = set(s.keys) - set(schema.names)
+    if missing:
+        raise ValueError(f"{s.name} has no key column {', '.join(sorted(missing))}")
+    for field in schema.fields:
+        if field.name in s.date_columns:
+            field.dataType = T.StringType()
     before, after = Observation(f"before_{s.name}"), Observation(f"after_{s.name}")
     raw = read_csv(spark, raw_path, schema).observe(before, _count_metric())
     cleaned = to_trusted(raw, s).observe(after, _count_metric())
@@ -342,6 +357,7 @@ def bucket_order_tables(
         table = f"`{database}`.`{s.sql_name}_by_order`"
         (
             spark.read.parquet(paths.trusted_table(name))
+            .repartition(buckets, "order_id")  # one file per bucket
             .observe(obs, _count_metric())
             .write.mode("overwrite")
             .bucketBy(buckets, "order_id")

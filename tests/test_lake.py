@@ -270,3 +270,20 @@ def test_empty_source_table_lands_and_cleans(spark, scratch_dir):
     audit = L.clean_raw_zone(spark, paths, [spec("sellers")]).collect()
     assert [(r["rows_before"], r["rows_after"], r["rows_dropped"]) for r in audit] == [(0, 0, 0)]
     assert spark.read.parquet(paths.trusted_table("sellers")).columns[-1] == "ingested_at"
+
+
+def test_sources_keep_their_own_columns_and_rows_with_bad_dates(spark, scratch_dir):
+    # Made-up source tables: an unusual header, a column nobody declared, an unreadable date.
+    paths = L.LakePaths(f"{scratch_dir}/lake")
+    source = f"{scratch_dir}/source"
+    spark.createDataFrame([("s1", "x"), ("s2", "y")], "`Seller ID` string, note string").write.parquet(f"{source}/sellers.parquet")
+    orders = "order_id string, customer_id string, order_purchase_timestamp string"
+    spark.createDataFrame([("o1", "c1", "2022-02-30 10:00:00"), ("o2", "c2", "2022-03-01 10:00:00")], orders).write.parquet(
+        f"{source}/shop_orders.parquet"
+    )
+    L.land_raw_zone(spark, L.source_tables(spark, source), paths)
+    L.clean_raw_zone(spark, paths)
+    sellers = spark.read.parquet(paths.trusted_table("sellers")).select("seller_id", "note")
+    assert sorted(map(tuple, sellers.collect())) == [("s1", "x"), ("s2", "y")]
+    times = spark.read.parquet(paths.trusted_table("shop_orders")).orderBy("order_id").select("order_purchase_timestamp").collect()
+    assert times[0][0] is None and times[1][0] is not None
