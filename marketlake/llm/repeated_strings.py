@@ -21,26 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import ROW_KEY, RunFolder, early_filter, read_table, with_row_key
-from marketlake.llm.suffix_order import shared_prefixes, suffix_array
+from marketlake.llm.suffix_order import suffix_array
 
 STRING, GRAM = 100, 40
-#: Pieces put in suffix order together.
-BIN_PIECES = 64
+#: Pieces put in suffix order together, and pieces sent to Spark at once.
+BIN_PIECES, SENT_PIECES = 256, 20_000
 
 _BYTE = np.random.default_rng(20_160_701).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pieces(text: bytes, string: int = STRING) -> list[tuple[int, int, int]]:
-    """``(name, first start, last start)`` of runs of strings that share their smallest gram."""
+def pieces(text: bytes, string: int = STRING) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, first and last starts of runs of strings that share their smallest gram."""
     starts = len(text) - string + 1
     if starts < 1:
-        return []
-    values = _BYTE[np.frombuffer(text, np.uint8)]
-    names = np.zeros(len(text) - GRAM + 1, np.uint64)
-    for k in range(GRAM):
-        names = names * _STEP + values[k : len(names) + k]
-    names ^= names >> np.uint64(31)
+        return (np.empty(0, np.int64),) * 3
+    # A gram's name comes from those of its two halves, by doubling widths.
+    names, width = _BYTE[np.frombuffer(text, np.uint8)], 1
+    while width < GRAM:
+        step = min(width, GRAM - width)
+        left = names[:-step] * _STEP
+        left ^= left >> np.uint64(31)
+        names, width = left + names[step:], width + step
     names *= np.uint64(0xD6E8FEB86659FD93)
     names ^= names >> np.uint64(32)
     # Smallest of the grams in each string, the leftmost of equals, by doubling widths.
@@ -51,54 +53,52 @@ def pieces(text: bytes, string: int = STRING) -> list[tuple[int, int, int]]:
         best = np.where(names[right] < names[left], right, left)
         width += step
     edges = np.flatnonzero(np.diff(best)) + 1
-    first, last = np.append(0, edges), np.append(edges, starts) - 1
-    return list(zip(names[best[first]].astype(np.int64).tolist(), first.tolist(), last.tolist()))
+    first = np.append(0, edges)
+    return names[best[first]].view(np.int64), first, np.append(edges, starts) - 1
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            text = (batch.column("text")[row].as_py() or "").encode("utf-8", "surrogatepass")
-            found = pieces(text)
-            if found:
-                names, first, last = map(list, zip(*found))
-                same = [xxhash.xxh3_64_intdigest(text[a : b + STRING]) - 2**63 for a, b in zip(first, last)]
-                place = pa.array([row] * len(found))
+        found, size = [], 0
+        for row, value in enumerate(batch.column("text")):
+            text = (value.as_py() or "").encode("utf-8", "surrogatepass")
+            names, first, last = pieces(text)
+            ends = zip(first.tolist(), (last + STRING).tolist())
+            same = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in ends), np.uint64, len(names))
+            found.append((np.full(len(names), row), names, same.view(np.int64), first, last))
+            size += len(names)
+            if size >= SENT_PIECES or row == batch.num_rows - 1:
+                place, *columns = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(place) for c in ("doc_id", *ROW_KEY)), *(pa.array(v, pa.int64()) for v in (names, same, first, last))],
+                    [*(batch.column(c).take(pa.array(place)) for c in ("doc_id", *ROW_KEY)), *map(pa.array, columns)],
                     names=["doc_id", *ROW_KEY, "name", "piece", "first", "last"],
                 )
+                found, size = [], 0
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """Strings of a bin: repeats of an earlier string in the bin, and of wide names the others."""
+    """Runs of strings that repeat earlier ones of the bin; of wide names also each other string."""
+    # Pieces stand in document order, so the earliest of equal strings has the smallest position.
     group = group.sort_values(["known", "doc_id", *ROW_KEY, "first"])
     contents = group["content"].tolist()
     text = b"".join(contents)
     bounds = np.cumsum([0, *map(len, contents)])
     owner = np.repeat(np.arange(len(contents)), np.diff(bounds))
-    order = suffix_array(text)
-    shared = shared_prefixes(text, order)
-    rows, equal = [], []
-
-    def settle() -> None:
-        # Pieces stand in document order, so the earliest string has the smallest position.
-        for k, at in enumerate(sorted(equal)):
-            if k or group["wide"].iloc[owner[at]]:
-                offset = int(at - bounds[owner[at]])
-                rows.append((owner[at], offset, xxhash.xxh3_128_digest(text[at : at + STRING]), k > 0))
-
-    for place, at in enumerate(order):
-        if shared[place] < STRING:
-            settle()
-            equal = []
-        if at + STRING <= bounds[owner[at] + 1]:
-            equal.append(at)
-    settle()
-    found = pd.DataFrame(rows, columns=["row", "offset", "string", "repeat"])
-    result = group[["known", "doc_id", *ROW_KEY, "first", "name", "piece"]].iloc[found["row"].astype("int64")].reset_index(drop=True)
-    result["offset"], result["string"] = found["offset"].astype("int64"), found["string"]
-    result["repeat"] = found["repeat"].astype(bool)
+    order = np.array(suffix_array(text), np.int64)
+    order = order[order + STRING <= bounds[owner[order] + 1]]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), STRING)[order]
+    new = np.append(True, (strings[1:] != strings[:-1]).any(axis=1))
+    earliest = np.minimum.reduceat(order, np.flatnonzero(new))
+    repeats = np.sort(order[order != earliest[np.cumsum(new) - 1]])
+    breaks = np.diff(repeats) != 1
+    begin, end = repeats[np.append(True, breaks)[: len(repeats)]], repeats[np.append(breaks, True)[: len(repeats)]]
+    single = earliest if group["wide"].iloc[0] else earliest[:0]
+
+    at = np.append(begin, single)
+    result = group[["known", "doc_id", *ROW_KEY]].iloc[owner[at]].reset_index(drop=True)
+    moved = group["first"].to_numpy()[owner[at]] - bounds[owner[at]]
+    result["start"], result["end"] = at + moved, np.append(end, single) + moved + STRING
+    result["string"] = [None] * len(begin) + [xxhash.xxh3_128_digest(text[k : k + STRING]) for k in single]
     return result
 
 
@@ -166,18 +166,17 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         .groupBy("wide", "bin", "shelf")
         .applyInPandas(
             _compare,
-            f"known boolean, doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, first long, "
-            "name long, piece long, offset long, string binary, repeat boolean",
+            f"known boolean, doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, "
+            "start long, end long, string binary",
         ),
         "strings",
     )
     # A wide name's bins each still have one of every string; the first of those stays.
-    left = strings.where("NOT repeat").withColumn("own", F.struct("known", "doc_id", *ROW_KEY, (F.col("first") + F.col("offset")).alias("at")))
+    left = strings.where("string IS NOT NULL").withColumn("own", F.struct("known", "doc_id", *ROW_KEY, "start"))
     earliest = folder.write(left.groupBy("string").agg(F.min("own").alias("earliest")), "earliest")
     later = left.join(earliest, "string").where("own > earliest")
-    start = F.col("first") + F.col("offset")
-    single = strings.where("repeat").unionByName(later.select(strings.columns)).select(
-        *ROW_KEY, F.struct(start.alias("a"), (start + STRING).alias("b")).alias("range")
+    single = strings.where("string IS NULL").unionByName(later.select(strings.columns)).select(
+        *ROW_KEY, F.struct(F.col("start").alias("a"), F.col("end").alias("b")).alias("range")
     )
 
     # Later copies of a whole piece go as a whole.
