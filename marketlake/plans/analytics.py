@@ -349,35 +349,35 @@ def review_answer_backlog(t: TrustedTables) -> DataFrame:
     """Per calendar day: reviews created, reviews answered, and reviews open at the end of the
     day (created on or before it, answered after it).
 
-    Computed as an event sweep rather than a range join: each review adds +1 on its creation
-    date and -1 on its answer date; events are summed per day, the days between the first
-    creation and the last answer form a calendar (its size is the date span, not the data),
-    and a running sum over the calendar gives the open count. Reviews without both dates, or
-    answered before they were created, are left out.
+    Each review is two events, +1 on its creation date and -1 on its answer date. Events are
+    summed per day, a running sum gives the open count, and each day is repeated up to the next
+    one with events, so that reviews are read once. Reviews without both dates, or answered
+    before they were created, are left out.
     """
     r = t.order_reviews.select(
         F.to_date("review_creation_date").alias("c"), F.to_date("review_answer_timestamp").alias("a")
     ).filter(F.col("c").isNotNull() & F.col("a").isNotNull() & (F.col("a") >= F.col("c")))
-    opened = r.select(F.col("c").alias("day"), F.lit(1).alias("created"), F.lit(0).alias("answered"))
-    closed = r.select(F.col("a").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("answered"))
+    both = F.array(
+        F.struct(F.col("c").alias("event_day"), F.lit(1).alias("created"), F.lit(0).alias("answered")),
+        F.struct(F.col("a").alias("event_day"), F.lit(0).alias("created"), F.lit(1).alias("answered")),
+    )
     events = (
-        opened.unionByName(closed)
-        .groupBy("day")
+        r.select(F.inline(both))
+        .groupBy("event_day")
         .agg(F.sum("created").alias("created"), F.sum("answered").alias("answered"))
     )
-    span = events.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    by_day = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(events, "day", "left")
-        .select(
-            "day",
-            F.coalesce("created", F.lit(0)).cast("long").alias("created"),
-            F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
-        )
-        .withColumn("open_reviews", F.sum(F.col("created") - F.col("answered")).over(by_day))
-        .orderBy("day")
-    )
+    by_day = Window.orderBy("event_day")
+    until = F.coalesce(F.date_sub(F.lead("event_day").over(by_day), 1), "event_day")
+    days = events.select(
+        "*", F.sum(F.col("created") - F.col("answered")).over(by_day).alias("open_reviews"), until.alias("until")
+    ).withColumn("day", F.explode(F.sequence("event_day", "until")))
+    on_day = F.col("day") == F.col("event_day")
+    return days.select(
+        "day",
+        F.when(on_day, F.col("created")).otherwise(0).alias("created"),
+        F.when(on_day, F.col("answered")).otherwise(0).alias("answered"),
+        "open_reviews",
+    ).orderBy("day")
 
 
 def weekday_hour_order_counts(t: TrustedTables) -> DataFrame:

@@ -40,6 +40,13 @@ def fit_and_persist(pipeline: Pipeline, train: DataFrame, path: str | None, name
     return PipelineModel.load(target)
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """``features`` written once to a run folder; every fitted stage and the scoring read that."""
+    path = f"{new_run_root(features.sparkSession, 'features')}/features"
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
+
+
 def _holdout(order_id: str = "order_id", share: float = HOLDOUT_SHARE) -> F.Column:
     """Deterministic held-out flag from a hash of the order id."""
     return (F.pmod(F.xxhash64(order_id), F.lit(1000)) < int(share * 1000)).alias("in_holdout")
@@ -50,21 +57,22 @@ def _main_category(t: TrustedTables) -> DataFrame:
     items = t.order_items.select(
         "order_id", "product_id", cents("price").alias("pc"), cents("freight_value").alias("fc")
     )
-    cats = product_categories(t)
-    weights = t.products.select("product_id", "product_weight_g")
-    joined = items.join(cats, "product_id", "left").join(weights, "product_id", "left")
-    per_cat = joined.groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("n"))
-    main = per_cat.groupBy("order_id").agg(
-        F.min_by("category", F.struct((-F.col("n")).alias("a"), F.col("category").isNull(), "category"))
-        .alias("category")
+    products = t.products.select("product_id", "product_weight_g").join(product_categories(t), "product_id", "left")
+    per_category = (
+        items.join(products, "product_id", "left")
+        .groupBy("order_id", "category")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.sum("pc").alias("pc"), F.sum("fc").alias("fc"),
+            F.sum("product_weight_g").alias("g"),
+        )
     )
-    totals = joined.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_items"),
+    return per_category.groupBy("order_id").agg(
+        F.sum("n").alias("n_items"),
         (F.sum("pc") / 100.0).alias("price"),
         (F.sum("fc") / 100.0).alias("freight"),
-        F.sum("product_weight_g").cast("double").alias("weight_g"),
+        F.sum("g").cast("double").alias("weight_g"),
+        F.min_by("category", F.struct((-F.col("n")).alias("a"), F.col("category").isNull(), "category")).alias("category"),
     )
-    return totals.join(main, "order_id")
 
 
 def negative_review_features(t: TrustedTables) -> DataFrame:
@@ -109,7 +117,7 @@ def negative_review_classifier(t: TrustedTables, model_path: str | None = None)
     Returns order_id, negative_probability, predicted_negative, label (NULL when unreviewed)
     and in_holdout. Training uses reviewed orders outside the held-out share.
     """
-    data = negative_review_features(t)
+    data = _stored(negative_review_features(t))
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["delivery_days"], outputCols=["delivery_days_f"], strategy="median"),
@@ -192,7 +200,7 @@ def delivery_days_forecast(
     it stays at least as good as the mean, where deeper tree ensembles overfit. Returns
     order_id, predicted_days, delivery_days (NULL when not delivered) and in_holdout.
     """
-    data = delivery_features(t)
+    data = _stored(delivery_features(t))
     pipeline = Pipeline(
         stages=[
             Imputer(
