@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.geo import great_circle_km, is_plausible
 from marketlake.functions.numeric import cents, mean_cents, percent, round_cents, round_ratio
-from marketlake.functions.text import city_fold_simple, code_points, strip_unicode_space
+from marketlake.functions.text import city_fold_simple, code_points, strip_accents, strip_unicode_space
 from marketlake.functions.timeutil import elapsed_seconds, year_month
 from marketlake.operators.topk import top_k
 from marketlake.plans.reports import product_categories
@@ -345,6 +345,27 @@ def review_comment_share_by_score(t: TrustedTables) -> DataFrame:
     )
 
 
+def review_words_by_sentiment(t: TrustedTables, max_score: int = 2) -> DataFrame:
+    """Per word of the review comments: negative and other reviews that hold it, and its lean.
+
+    A word is a run of letters, without case and accents; a review counts once per word. Above 0,
+    ``lean`` marks words of unhappy buyers: the log of how much larger a share of the negative
+    reviews with words holds it than of the others, one review added to every count. Repeated
+    rows count once, reviews without a score not at all.
+    """
+    text = strip_accents(F.lower(F.concat_ws("\n", "review_comment_title", "review_comment_message")))
+    reviews = distinct_by_order(t.order_reviews.filter(F.col("review_score").isNotNull())).select(
+        (F.col("review_score") <= max_score).alias("negative"),
+        F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))).alias("words"),
+    )
+    counts = (F.count_if("negative").alias("negative_reviews"), F.count_if(~F.col("negative")).alias("other_reviews"))
+    all_negative, all_other = reviews.filter(F.size("words") > 0).agg(*counts).first()
+    share = lambda part, whole: (F.col(part) + 1) / F.lit(whole + 1)
+    lean = F.log(share("negative_reviews", all_negative) / share("other_reviews", all_other))
+    per_word = reviews.select("negative", F.explode("words").alias("word")).groupBy("word").agg(*counts)
+    return per_word.withColumn("lean", F.round(lean, 6))
+
+
 def review_answer_backlog(t: TrustedTables) -> DataFrame:
     """Per calendar day: reviews created, reviews answered, and reviews open at the end of the
     day (created on or before it, answered after it).
@@ -671,6 +692,10 @@ def run_review_response_time_by_score(spark: SparkSession, source_dir: str) -> D
     return review_response_time_by_score(_trusted(spark, source_dir))
 
 
+def run_review_words_by_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_words_by_sentiment(_trusted(spark, source_dir))
+
+
 def run_review_comment_share_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_comment_share_by_score(_trusted(spark, source_dir))
 

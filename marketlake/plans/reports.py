@@ -466,7 +466,8 @@ def _monthly_once(t: TrustedTables) -> DataFrame:
     return monthly_category_counts(t).checkpoint(eager=True)
 
 
-def _trend_wide(monthly: DataFrame, n: int) -> DataFrame:
+def trend_wide(monthly: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` top categories of the monthly series, one zero-filled column each."""
     names = sorted(top_categories(monthly, n))
     return (
         monthly.filter(F.col("category").isin(names))
@@ -478,19 +479,18 @@ def _trend_wide(monthly: DataFrame, n: int) -> DataFrame:
     )
 
 
-def top_category_trend_wide(t: TrustedTables, n: int = 5) -> DataFrame:
+def top_categorytrend_wide(t: TrustedTables, n: int = 5) -> DataFrame:
     """One row per month where a top category has orders, one zero-filled column per category."""
-    return _trend_wide(_monthly_once(t), n)
+    return trend_wide(_monthly_once(t), n)
 
 
-def top_category_trend(t: TrustedTables, n: int = 5) -> DataFrame:
+def trend_long(monthly: DataFrame, n: int = 5) -> DataFrame:
     """Long form of the trend chart: (year_month, category, total_orders), zero-filled.
 
     Months where none of the top categories has orders are absent. Built by pivoting on the
     n chosen names and unpivoting again, so no month x category grid is ever cross-joined.
     """
-    monthly = _monthly_once(t)
-    wide = _trend_wide(monthly, n)
+    wide = trend_wide(monthly, n)
     names = [c for c in wide.columns if c != "year_month"]
     if not names:
         return monthly.limit(0)
@@ -502,6 +502,11 @@ def top_category_trend(t: TrustedTables, n: int = 5) -> DataFrame:
     ).orderBy("year_month", "category")
 
 
+def top_category_trend(t: TrustedTables, n: int = 5) -> DataFrame:
+    """The trend chart's series computed from the tables; see :func:`trend_long`."""
+    return trend_long(_monthly_once(t), n)
+
+
 def seller_revenue_series(t: TrustedTables, width: int = 12) -> DataFrame:
     """Top sellers' revenue with seller ids shortened to ``width`` characters, in rank order."""
     return top_sellers_by_revenue(t).select(

@@ -37,6 +37,7 @@ QUERIES = [
     "buyer_seller_distance_by_state",
     "seller_monthly_revenue",
     "review_answer_backlog",
+    "review_words_by_sentiment",
 ]
 
 

@@ -7,6 +7,7 @@ from conftest import sf_dir
 from marketlake.plans import analytics as A
 from marketlake.plans import quality as Q
 from marketlake.plans import reports as R
+from marketlake.plans import statistics as S
 from marketlake.sources.tables import TrustedTables
 
 
@@ -79,3 +80,16 @@ def test_repartitioned_sources_give_same_report(spark):
     assert sorted(map(tuple, R.rating_by_category(t).collect())) == sorted(
         map(tuple, R.rating_by_category(scattered).collect())
     )
+
+
+def test_scans_and_shuffles_stay_few(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        src = sf_dir("sf0.01")
+        heavy = _plan(S.run_approx_heavy_hitter_products(spark, src))
+        assert heavy.count("\nLocation:") == 1 and "InPandas" not in heavy
+        assert _plan(A.run_review_answer_backlog(spark, src)).count("\nLocation:") == 1
+        references = _plan(Q.run_referential_integrity_report(spark, src))
+        assert "Join" not in references and references.count("hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
