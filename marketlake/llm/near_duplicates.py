@@ -8,8 +8,10 @@ maximum, and two registers agree with a probability close to the sets' Jaccard s
 Bands of registers put similar documents into common buckets. Within a bucket, documents are
 compared with a few pivots, the most central ones first, never all with all at once: a large
 group of copies falls together after one pivot, and only buckets that still hold unconnected documents get further pivots,
-eight times as many each time, until every bucket is settled. Candidates that pass a
-likelihood test on both sketches are confirmed on their full shingle sets.
+eight times as many each time, until every bucket is settled. Shingles that only one of the
+unconnected documents has limit what it can share with any other, which rules out most pairs
+of distant copies before they are formed. Candidates that pass a likelihood test on both
+sketches are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -147,6 +149,31 @@ def _confirmed(percent: int):
     return keep
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shingles = [shingle_hashes(text.as_py()).view(np.int64) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(shingles, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+
+def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFolder, name: str) -> DataFrame:
+    """``node, text`` for each of the distinct ``nodes``."""
+    wanted = folder.write(nodes.join(sets.select("node", *ROW_KEY), "node"), f"{name}_wanted")
+    with early_filter(folder.spark):
+        return folder.write(
+            texts.join(wanted.where("node >= 0"), ROW_KEY).dropDuplicates(["node"]).select("node", "text"), f"{name}_texts"
+        )
+
+
+def _unshared(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFolder) -> DataFrame:
+    """``node, unshared``: how many shingles of a node no other of ``nodes`` has, where there are any."""
+    found = _texts_of(nodes, sets, texts, folder, "unshared")
+    each = found.mapInArrow(_listed, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    owners = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    unshared = folder.write(owners.groupBy("node").agg(F.count("*").alias("unshared")), "unshared")
+    folder.drop("unshared_texts")
+    return unshared
+
+
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder, name: str) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
     sides = pairs
@@ -154,17 +181,12 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, fo
         side = sets.select(F.col("node").alias(end), F.col("size").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch"))
         sides = sides.join(side, end)
     possible = folder.write(
-        sides.where(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
-        .select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
+        sides.select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
         .mapInArrow(_plausible(percent / 100), "a long, b long"),
         f"{name}_possible",
     )
     asked = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = folder.write(asked.join(sets.select("node", *ROW_KEY), "node"), f"{name}_wanted")
-    with early_filter(folder.spark):
-        found = folder.write(
-            texts.join(wanted.where("node >= 0"), ROW_KEY).dropDuplicates(["node"]).select("node", "text"), f"{name}_texts"
-        )
+    found = _texts_of(asked, sets, texts, folder, name)
     sides = possible
     for end in ("b", "a"):
         sides = sides.join(found.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
@@ -198,12 +220,13 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
     )
     width = 2 * BAND_REGISTERS
     bands = [F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)]
-    members = sets.select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+    members = sets.select("node", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     shared = folder.write(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     crowd = folder.write(members.join(shared, "bucket"), "crowd")
     # The original of many copies shares more buckets with more documents than any copy does.
     central = folder.write(crowd.groupBy("node").agg((-F.sum("n")).alias("order")), "central")
-    rest = crowd.join(central, "node").select("band", "bucket", "node", "order")
+    # ``common``: the most shingles that a document can share with others.
+    rest = crowd.join(central, "node").select("band", "bucket", "node", "order", "size", F.col("size").alias("common"))
 
     links = roots = None
     step, per_bucket = 0, 1
@@ -215,24 +238,33 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
             labelled = rest.join(roots, "node", "left").select(*rest.columns, F.coalesce("root", "node").alias("root"))
         rest = folder.write(labelled, f"rest_{step}")
         mixed = folder.write(
-            rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"),
+            rest.groupBy("bucket")
+            .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least_size"))
+            .where("low < high")
+            .select("bucket", "least_size"),
             f"mixed_{step}",
         )
         if roots is not None and mixed.isEmpty():
             break
-        rest = rest.join(mixed, "bucket", "left_semi")
+        rest = rest.join(mixed, "bucket")
+        if step == 3:
+            unshared = _unshared(rest.select("node").distinct(), sets, texts, folder)
+            rest = rest.join(unshared, "node", "left").withColumn("common", F.expr("size - coalesce(unshared, 0)")).drop("unshared")
+        # Too few for even the smallest document of the bucket.
+        rest = rest.where(f"100 * common >= {percent} * (size + greatest(least_size, common) - common)").drop("least_size")
         # The first bands connect most copies, so the other bands have few pairs left to compare.
         now = rest.where(F.col("band") < FIRST_BANDS) if step == 1 else rest
         place = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(per_bucket))
         pivots = folder.write(
             now.groupBy("bucket", place.alias("place"))
-            .agg(F.min(F.struct("order", "node", "root")).alias("p"))
-            .select("bucket", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root")),
+            .agg(F.min(F.struct("order", "node", "root", "size", "common")).alias("p"))
+            .select("bucket", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("root", "size", "common"))),
             f"pivots_{step}",
         )
         pairs = (
             now.join(pivots, "bucket")
             .where("root <> pivot_root")
+            .where(f"(100 + {percent}) * least(common, pivot_common) >= {percent} * (size + pivot_size)")
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
             .distinct()
         )

@@ -47,6 +47,27 @@ def test_near_duplicates_match_brute_force(docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_duplicates_link_distant_copies_like_brute_force(spark):
+    """Copies of one text, 60 to 97% similar to it, so that many stay apart from the group."""
+    draw, base = random.Random(7), passage(5, 150).split()
+    texts = [base]
+    for k in range(150):
+        copy = list(base)
+        for at in draw.sample(range(len(base)), 1 + k % 7):
+            copy[at] = draw.choice(["other", "word", f"new{k}"])
+        texts.append(copy)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a, left in enumerate(sets):
+        for b, right in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(left & right) >= 85 * len(left | right):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert 1 < len(set(group)) < len(texts) and found == dict(enumerate(group))
+
+
 def test_repeated_strings_match_brute_force(docs, rows, nothing):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
