@@ -8,10 +8,10 @@ maximum, and two registers agree with a probability close to the sets' Jaccard s
 Bands of registers put similar documents into common buckets. Within a bucket, documents are
 compared with a few pivots, the most central ones first, never all with all at once: a large
 group of copies falls together after one pivot, and only buckets that still hold unconnected documents get further pivots,
-eight times as many each time, until every bucket is settled. Shingles that only one of the
-unconnected documents has limit what it can share with any other, which rules out most pairs
-of distant copies before they are formed. Candidates that pass a likelihood test on both
-sketches are confirmed on their full shingle sets.
+eight times as many each time, until every bucket is settled. Before that, unconnected
+documents that have a rare shingle in common are compared directly. All other pairs can share
+only their frequent shingles, which rules out most distant copies before they are paired.
+Candidates that pass a likelihood test on both sketches are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BANDS, BAND_REGISTERS = 24, 6
 REGISTERS = BANDS * BAND_REGISTERS
 #: Bands compared before all others.
 FIRST_BANDS = 2
+#: A shingle is rare with so many owners at most.
+RARE_OWNERS = 4
 #: Register scale: rate of the exponential hashes, base of the exponents, largest exponent.
 RATE, BASE, LARGEST = 20.0, 1.001, 65_535
 #: Candidates stay unless the sketches make the similarity unlikely by this log-likelihood ratio.
@@ -164,14 +166,23 @@ def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFo
         )
 
 
-def _unshared(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFolder) -> DataFrame:
-    """``node, unshared``: how many shingles of a node no other of ``nodes`` has, where there are any."""
-    found = _texts_of(nodes, sets, texts, folder, "unshared")
-    each = found.mapInArrow(_listed, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
-    owners = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    unshared = folder.write(owners.groupBy("node").agg(F.count("*").alias("unshared")), "unshared")
-    folder.drop("unshared_texts")
-    return unshared
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` of different roots that share a rare shingle, and ``node, rare``: how many such shingles a node has.
+
+    ``nodes`` has ``node, root``. A shingle gives six pairs at most, so pairs grow with the texts.
+    """
+    found = _texts_of(nodes.select("node"), sets, texts, folder, "rare")
+    listed = found.mapInArrow(_listed, "node long, shingles array<long>")
+    each = folder.write(listed.select("node", F.explode("shingles").alias("shingle")), "shingles")
+    few = each.groupBy("shingle").agg(F.count("*").alias("owners")).where(f"owners <= {RARE_OWNERS}")
+    owned = folder.write(each.join(few, "shingle").join(nodes, "node"), "rare_shingles")
+    folder.drop("rare_texts")
+    folder.drop("shingles")
+    left, right = (
+        owned.where("owners > 1").select("shingle", F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b")
+    )
+    pairs = left.join(right, "shingle").where("a < b AND a_root <> b_root").select("a", "b")
+    return pairs, folder.write(owned.groupBy("node").agg(F.count("*").alias("rare")), "rare_counts")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder, name: str) -> DataFrame:
@@ -225,7 +236,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
     crowd = folder.write(members.join(shared, "bucket"), "crowd")
     # The original of many copies shares more buckets with more documents than any copy does.
     central = folder.write(crowd.groupBy("node").agg((-F.sum("n")).alias("order")), "central")
-    # ``common``: the most shingles that a document can share with others.
+    # ``common``: the most shingles that a document can share with those it is still to be compared with.
     rest = crowd.join(central, "node").select("band", "bucket", "node", "order", "size", F.col("size").alias("common"))
 
     links = roots = None
@@ -247,9 +258,11 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
         if roots is not None and mixed.isEmpty():
             break
         rest = rest.join(mixed, "bucket")
+        close = None
         if step == 3:
-            unshared = _unshared(rest.select("node").distinct(), sets, texts, folder)
-            rest = rest.join(unshared, "node", "left").withColumn("common", F.expr("size - coalesce(unshared, 0)")).drop("unshared")
+            nodes = folder.write(rest.select("node", "root").distinct(), "unsettled")
+            close, rare = _rare_shingles(nodes, sets, texts, folder)
+            rest = rest.join(rare, "node", "left").withColumn("common", F.expr("size - coalesce(rare, 0)")).drop("rare")
         # Too few for even the smallest document of the bucket.
         rest = rest.where(f"100 * common >= {percent} * (size + greatest(least_size, common) - common)").drop("least_size")
         # The first bands connect most copies, so the other bands have few pairs left to compare.
@@ -266,8 +279,8 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
             .where("root <> pivot_root")
             .where(f"(100 + {percent}) * least(common, pivot_common) >= {percent} * (size + pivot_size)")
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            .distinct()
         )
+        pairs = (pairs if close is None else pairs.unionByName(close)).distinct()
         found = _links(pairs, sets, texts, percent, folder, f"round_{step}")
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links, folder, f"groups_{step}")
