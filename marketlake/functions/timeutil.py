@@ -27,11 +27,6 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds of a wall-clock timestamp (NTZ or session-zone), as a long."""
-    return F.unix_timestamp(_col(ts).cast("timestamp_ntz").cast("timestamp"))
-
-
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` on the wall clock."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -27,9 +27,9 @@ from marketlake.functions.numeric import round_ratio
 from marketlake.operators.clean import to_trusted
 from marketlake.plans import reports as R
 from marketlake.plans.sql import SQL_REPORTS, report_sql
-from marketlake.session import lake_root, new_run_root
+from marketlake.session import new_run_root
 from marketlake.sources import catalog
-from marketlake.sources.csvzone import read_csv, read_header, schema_for_header, write_csv
+from marketlake.sources.csvzone import read_csv, read_header, read_source_csv, schema_for_header, write_csv
 from marketlake.sources.files import glob_matches, list_data_files, path_exists
 from marketlake.sources.tables import RawTables, TrustedTables
 from marketlake.specs import SPECS, TABLES, ZONES, TableSpec, spec
@@ -91,15 +91,19 @@ def _in_parallel(fn, items: list, concurrency: int) -> list:
 
 
 def source_tables(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None):
-    """Source tables in a folder of ``<table>.parquet`` with the names and columns they have.
+    """Source tables in a folder of ``<table>.parquet`` or ``<table>.csv``, with the names and columns they have.
 
-    A missing table maps to None.
+    Parquet goes first where a table has both. A missing table maps to None.
     """
     raw = RawTables(spark, source_dir)
-    out: dict[str, DataFrame | None] = {}
-    for name in names or SPECS:
-        out[name] = spark.read.parquet(raw.path(name)) if path_exists(spark, raw.path(name)) else None
-    return out
+
+    def read(name: str) -> DataFrame | None:
+        if path_exists(spark, raw.path(name)):
+            return spark.read.parquet(raw.path(name))
+        text = f"{raw.folder}/{name}.csv"
+        return read_source_csv(spark, text) if path_exists(spark, text) else None
+
+    return {name: read(name) for name in names or SPECS}
 
 
 # ---------------------------------------------------------------------------------------
@@ -408,12 +412,6 @@ def run_sql_reports(
 PUBLISH_SCHEMA = "report_name string, row_count bigint, path string, seconds double"
 
 
-def refined_root(spark: SparkSession) -> str:
-    """The refined zone: a remote store or a local folder, chosen by configuration."""
-    configured = spark.conf.get(REFINED_ROOT_CONF, None)
-    return configured.rstrip("/") if configured else f"{lake_root(spark)}/refined"
-
-
 def publish_reports(
     spark: SparkSession, t: TrustedTables, root: str, concurrency: int = DEFAULT_CONCURRENCY
 ) -> DataFrame:

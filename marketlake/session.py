@@ -7,7 +7,6 @@ names. A private temporary folder is used only when Spark runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -97,16 +96,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         shared = f"{lake_root(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(shared)
     return spark.sparkContext.getCheckpointDir() or shared
-
-
-def is_remote(path: str) -> bool:
-    """True for object-store or distributed-file-system URIs."""
-    return "://" in path and not path.startswith("file://")
-
-
-def local_path(path: str) -> str:
-    return path[len("file://") :] if path.startswith("file://") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

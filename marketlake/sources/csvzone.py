@@ -55,6 +55,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> Dat
     return reader.schema(schema).csv(path)
 
 
+def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A source's own header CSV, every column as text under the name it has.
+
+    Lines may end in a line feed or carriage return and line feed; an unquoted empty field is NULL.
+    """
+    options = {k: v for k, v in READ_OPTIONS.items() if k != "lineSep"}
+    return spark.read.options(**options).csv(path)
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header names of the CSV files at ``path`` (reads only the first record)."""
     return spark.read.options(**{**READ_OPTIONS, "multiLine": "false"}).csv(path).columns

@@ -272,6 +272,20 @@ def test_empty_source_table_lands_and_cleans(spark, scratch_dir):
     assert spark.read.parquet(paths.trusted_table("sellers")).columns[-1] == "ingested_at"
 
 
+def test_csv_sources_land_and_clean_like_parquet(spark, scratch_dir):
+    # Made-up file with a byte order mark, Windows line ends, quoted commas, quotes and an empty field.
+    paths = L.LakePaths(f"{scratch_dir}/lake")
+    os.makedirs(f"{scratch_dir}/source")
+    with open(f"{scratch_dir}/source/sellers.csv", "w", encoding="utf-8-sig", newline="") as out:
+        out.write('seller_id,seller_zip_code_prefix,Seller City,seller_state\r\ns1,01310,"sao ""x"", paulo",SP\r\ns2,00042,,RJ\r\n')
+    landed = {r["table_name"]: r["rows_landed"] for r in L.land_raw_zone(spark, L.source_tables(spark, f"{scratch_dir}/source"), paths).collect()}
+    assert landed.pop("sellers") == 2 and set(landed.values()) == {None}
+    L.clean_raw_zone(spark, paths)
+    cleaned = spark.read.parquet(paths.trusted_table("sellers")).drop("ingested_at").orderBy("seller_id")
+    assert cleaned.columns == ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"]
+    assert list(map(tuple, cleaned.collect())) == [("s1", "01310", 'sao "x", paulo', "SP"), ("s2", "00042", None, "RJ")]
+
+
 def test_sources_keep_their_own_columns_and_rows_with_bad_dates(spark, scratch_dir):
     # Made-up source tables: an unusual header, a column nobody declared, an unreadable date.
     paths = L.LakePaths(f"{scratch_dir}/lake")
