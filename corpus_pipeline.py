@@ -16,6 +16,9 @@ from marketlake.llm.staging import RunFolder, read_table
 from marketlake.llm.token_tables import TOKENIZER_FILE, read_token_table, write_token_table
 from marketlake.llm.toxicity import drop_toxic
 
+#: Documents count as near copies from this similarity on, in percent.
+NEAR_COPY_PERCENT = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted toxic; ``labels`` teaches the classifier."""
@@ -24,7 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=NEAR_COPY_PERCENT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

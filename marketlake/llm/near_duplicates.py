@@ -31,9 +31,8 @@ SHINGLE_WORDS = 5
 #: Two documents are linked from this Jaccard similarity on, in percent.
 SIMILAR_PERCENT = 85
 
-#: 24 bands of 6 registers: a pair at 85% similarity misses every bucket once in 80,000 times.
-BANDS, BAND_REGISTERS = 24, 6
-REGISTERS = BANDS * BAND_REGISTERS
+#: Registers of a sketch, and how often a pair just similar enough may miss every bucket.
+REGISTERS, MISSED = 145, 1 / 80_000
 #: Bands compared before all others.
 FIRST_BANDS = 2
 #: A shingle is rare with so many owners at most.
@@ -78,6 +77,18 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype("<u2")
 
 
+def band_layout(percent: int) -> tuple[int, int]:
+    """How many bands, and registers in each, for links from ``percent`` similarity on.
+
+    The widest bands that let a pair at the threshold miss every bucket at most ``MISSED`` times:
+    24 bands of 6 registers at 85%, 29 of 5 at 80%.
+    """
+    for width in range(REGISTERS, 1, -1):
+        if (1 - (percent / 100) ** width) ** (REGISTERS // width) <= MISSED:
+            return REGISTERS // width, width
+    return REGISTERS, 1
+
+
 def may_be_similar(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, similar: float) -> np.ndarray:
     """Whether pairs of sketches leave a similarity of ``similar`` or more plausible.
 
@@ -229,8 +240,9 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
         .select(F.monotonically_increasing_id().alias("node"), "set_key", "size", "sketch", "first", *(f"first.{k}" for k in ROW_KEY)),
         "sets",
     )
-    width = 2 * BAND_REGISTERS
-    bands = [F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(BANDS)]
+    n_bands, band_registers = band_layout(percent)
+    width = 2 * band_registers
+    bands = [F.xxhash64(F.lit(k), F.substring("sketch", 1 + k * width, width)) for k in range(n_bands)]
     members = sets.select("node", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     shared = folder.write(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     crowd = folder.write(members.join(shared, "bucket"), "crowd")

@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlake.llm import decontamination, exact_search, licenses, mixing, near_duplicates, quality, repeated_strings, secrets, token_tables, toxicity
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, score string, row string"
@@ -68,6 +69,15 @@ def test_near_duplicates_link_distant_copies_like_brute_force(spark):
     assert 1 < len(set(group)) < len(texts) and found == dict(enumerate(group))
 
 
+def test_pipeline_keeps_one_of_two_copies_at_82_percent(spark):
+    base = passage(6, 104).split()
+    copy = [*base[:30], "changed", *base[31:70], "changed", *base[71:]]
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in (base, copy)]
+    assert 0.80 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    table = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy)), (3, passage(8, 90))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, table, "").collect()} == {1, 3}
+
+
 def test_repeated_strings_match_brute_force(docs, rows, nothing):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):

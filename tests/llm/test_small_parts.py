@@ -35,6 +35,13 @@ def test_sketches_merge_by_maximum_and_agree_as_often_as_sets_are_similar():
     assert not near_duplicates.may_be_similar(one[None], unlike[None], *sizes, 0.85)[0]
 
 
+def test_bands_rarely_miss_a_pair_at_the_threshold():
+    assert near_duplicates.band_layout(85) == (24, 6)
+    for percent in (50, 70, 80, 85, 95):
+        bands, width = near_duplicates.band_layout(percent)
+        assert bands * width <= near_duplicates.REGISTERS and (1 - (percent / 100) ** width) ** bands <= 1 / 80_000
+
+
 def test_rounding_keeps_the_words_of_a_group():
     draw = np.random.default_rng(1)
     group = pd.DataFrame({"size": draw.integers(0, 500, 400), "chance": 0.3, "luck": draw.random(400), ROW_KEY[0]: range(400), ROW_KEY[1]: 0})
