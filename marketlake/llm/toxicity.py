@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
 A reader takes ``1d10t``, ``i d i o t`` and ``idiooot`` for the same word. Each disguised word is a
-lattice of readings: look-alike characters stand for letters, separators may be dropped,
-repeats may be shortened. The most likely reading under a character language model of the
+lattice of readings: look-alike characters stand for letters, separators may be dropped or end
+a word, repeats may be shortened. The most likely reading under a character language model of the
 whole corpus is found by Viterbi decoding. The restored words then go to a logistic regression
 on word presence, fitted to labelled documents.
 """
@@ -28,8 +28,9 @@ LOOKALIKES = {
 #: Characters that hide one letter, or separate letters.
 MASKS, SEPARATORS = "*#%?", ".-_*~'/\\"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-#: Log-probability of reading a character as another letter, a mask as a letter, a separator or a repeat as nothing.
-READ_AS, UNMASK, DROP = -0.5, -2.0, -0.5
+#: Log-probability of reading a character as another letter, a mask as a letter, a separator or a repeat as nothing,
+#: a separator as the end of a word.
+READ_AS, UNMASK, DROP, SPLIT = -0.5, -2.0, -0.5, -1.5
 #: Readings that decoding keeps after each character.
 READINGS = 60
 
@@ -78,43 +79,47 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(chances).astype(np.float32).reshape(-1)
 
 
-def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised word, lower case."""
-    start = (0,) * (ORDER - 1)
-    paths: dict[tuple, tuple[float, str]] = {start: (0.0, "")}
-    for char in word.lower():
+def restore_words(run: str, model: np.ndarray) -> list[str]:
+    """The likeliest reading of a disguised word, or of several spelt out in one run, lower case."""
+    # A path is its score, its last symbol and a link to the path before, so that long runs take linear time.
+    paths: dict[tuple, tuple[float, str, tuple | None]] = {(0,) * (ORDER - 1): (0.0, "", None)}
+    for char in run.lower():
         readings = [(letter, READ_AS) for letter in LOOKALIKES.get(char, "")]
         if char.isalpha() and char not in LOOKALIKES:
             readings.append((char, 0.0))
         if char in MASKS:
             readings += [(letter, UNMASK) for letter in LETTERS]
         droppable = char in SEPARATORS or char.isspace() or not readings
-        reached: dict[tuple, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
-            steps = []
-            if droppable or (text and any(letter == text[-1] for letter, _ in readings)):
-                steps.append((score + DROP, state, text))
+        if droppable:
+            readings.append((" ", SPLIT))
+        reached: dict[tuple, tuple[float, str, tuple | None]] = {}
+        for state, path in paths.items():
+            score, last, _ = path
+            if droppable or any(letter == last for letter, _ in readings):
+                total = score + DROP
+                if state not in reached or total > reached[state][0]:
+                    reached[state] = (total, *path[1:])
+            cell = ((state[0] * SYMBOLS + state[1]) * SYMBOLS + state[2]) * SYMBOLS
             for letter, cost in readings:
-                code = ord(letter) - 96 if letter in LETTERS else SYMBOLS - 1
-                cell = ((state[0] * SYMBOLS + state[1]) * SYMBOLS + state[2]) * SYMBOLS + code
-                steps.append((score + cost + float(model[cell]), (*state[1:], code), text + letter))
-            for total, onward, longer in steps:
+                code = 0 if letter == " " else ord(letter) - 96 if letter in LETTERS else SYMBOLS - 1
+                total = score + cost + float(model[cell + code])
+                onward = (state[1], state[2], code)
                 if onward not in reached or total > reached[onward][0]:
-                    reached[onward] = (total, longer)
+                    reached[onward] = (total, letter, path)
         paths = dict(sorted(reached.items(), key=lambda item: -item[1][0])[:READINGS])
-    ends = (
-        (score + float(model[((s[0] * SYMBOLS + s[1]) * SYMBOLS + s[2]) * SYMBOLS]), text) for s, (score, text) in paths.items()
-    )
-    return max(ends)[1]
+    ends = ((path[0] + float(model[((s[0] * SYMBOLS + s[1]) * SYMBOLS + s[2]) * SYMBOLS]), path) for s, path in paths.items())
+    path, letters = max(ends, key=lambda end: end[0])[1], []
+    while path:
+        letters.append(path[1])
+        path = path[2]
+    return "".join(reversed(letters)).split()
 
 
 class Restorer:
     """Finds a text's words, disguised ones restored; remembers recent readings."""
 
-    LONGEST = 40
-
     def __init__(self, model: np.ndarray):
-        self._restore = lru_cache(maxsize=100_000)(lambda word: restore_word(word, model))
+        self._restore = lru_cache(maxsize=100_000)(lambda run: restore_words(run, model))
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
@@ -124,7 +129,8 @@ class Restorer:
             disguised |= {t for t in tokens if _REPEATED.search(t)}
         disguised |= {m.group() for m in _SPACED.finditer(text)}
         found = set(_WORD.findall(text))
-        found.update(self._restore(t) for t in disguised if len(t) <= self.LONGEST)
+        for run in disguised:
+            found.update(self._restore(run))
         return found
 
 

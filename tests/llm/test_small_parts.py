@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from marketlake.llm import licenses, mixing, near_duplicates, quality, toxicity
 from marketlake.llm.staging import ROW_KEY
@@ -54,20 +55,29 @@ def test_rounding_keeps_the_words_of_a_group():
     assert abs((whole["size"] * whole["chance"]).sum() - before) <= 10
 
 
-def test_disguised_words_are_restored():
-    # The text is made up for the test.
-    text = " ".join(["you stupid idiot", "the scum", "a good idea in the lid", "trash is moron"] * 50)
+def character_model(text: str) -> np.ndarray:
     counts = np.zeros(toxicity.SYMBOLS**toxicity.ORDER)
-    import pyarrow as pa
-
     batch = pa.RecordBatch.from_arrays([pa.array([text])], names=["text"])
     found = next(toxicity._count_grams([batch]))
     counts[found.column("gram").to_numpy()] = found.column("n").to_numpy()
-    model = np.log((counts.reshape(-1, toxicity.SYMBOLS) + 0.01) / (counts.reshape(-1, toxicity.SYMBOLS).sum(axis=1, keepdims=True) + 0.28)).reshape(-1)
+    return np.log((counts.reshape(-1, toxicity.SYMBOLS) + 0.01) / (counts.reshape(-1, toxicity.SYMBOLS).sum(axis=1, keepdims=True) + 0.28)).reshape(-1)
+
+
+def test_disguised_words_are_restored():
+    # The text is made up for the test.
+    model = character_model(" ".join(["you stupid idiot", "the scum", "a good idea in the lid", "trash is moron"] * 50))
     words = toxicity.Restorer(model).words("An 1d10t, 5tup!d and s c u m and morrrron! ***")
     assert {"idiot", "stupid", "scum", "moron"} <= words
 
 
+def test_spelt_out_words_of_any_length_are_told_apart():
+    # The text is made up for the test.
+    restorer = toxicity.Restorer(character_model(" ".join(["what a moron", "you stupid idiot", "the scum", "a good idea"] * 50)))
+    assert {"a", "moron"} <= restorer.words("what a m o r o n")
+    assert {"you", "stupid", "idiot", "moron"} <= restorer.words("y o u s t u p i d i d i o t w h a t a m o r o n")
+    assert "moron" in restorer.words("mo" + "r" * 60 + "on")
+
+
 def test_licence_phrases_are_found_at_their_places():
     index = licenses.RareWordIndex(licenses.TEMPLATES, {"": 100, "license": 50, "the": 90, "mit": 2})
     words = licenses.split_words("MIT License. Released under the MIT-License; mit big license")
