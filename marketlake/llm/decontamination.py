@@ -1,8 +1,10 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: every number, capitalised word and unit turns into a placeholder of its
-type. Windows of template words are joined by hash. Matches of one document and one question
-at one distance form an alignment; there, each value of the question must stand for one value
+type. Windows of template words are joined by hash, and so are windows of the words themselves,
+which find copies of questions that are short or hold little but numbers and names. Matches of one
+document and one question at one distance form an alignment, which extends as far as the template
+words agree; there, each value of the question must stand for one value
 of the document throughout, as it does in a copy and in a re-parameterised question.
 
 The whole path is DataFrame expressions.
@@ -47,10 +49,10 @@ def template(tokens: Column) -> Column:
     )
 
 
-def _windows(tokens: str) -> Column:
+def _windows(tokens: str, width: int = WINDOW) -> Column:
     """Hash of each window of the array column ``tokens``, in order; empty if it is shorter."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - (WINDOW - 1))
-    return F.when(F.size(tokens) >= WINDOW, F.transform(starts, lambda k: F.xxhash64(F.slice(tokens, k, F.lit(WINDOW))))).otherwise(
+    starts = F.sequence(F.lit(1), F.size(tokens) - (width - 1))
+    return F.when(F.size(tokens) >= width, F.transform(starts, lambda k: F.xxhash64(F.slice(tokens, k, F.lit(width))))).otherwise(
         F.array().cast("array<bigint>")
     )
 
@@ -62,25 +64,28 @@ def benchmark_leaks(
 
     ``shared_words`` counts the document's words in the alignment; ``consistent`` is the share of
     placeholders that agree with one substitution. Documents without a leak have no row, so
-    have NULL and empty texts. Questions of fewer than eight words are not looked for, nor are
-    windows that hold almost only placeholders. Repeated documents give one row together.
+    have NULL and empty texts. A question of fewer than eight words leaks where all its words stand
+    in a row. With other values, a question is found by windows that hold more than placeholders.
+    Repeated documents give one row together.
     """
     folder = RunFolder(docs.sparkSession, "decontamination")
     items = folder.write(
         benchmark.select(F.col(item_col).alias("item_id"), words(F.col("text")).alias("item_words"))
-        .where(F.size("item_words") >= WINDOW)
+        .where(F.size("item_words") > 0)
         .select("*", template(F.col("item_words")).alias("item_template")),
         "items",
     )
+    short = sorted(row[0] for row in items.select(F.size("item_words")).where(F.size("item_words") < WINDOW).distinct().collect())
     literal = lambda window: F.size(F.filter(window, lambda t: ~t.isin("#", "@", "%")))
     asked = items.select("item_id", "item_template", F.posexplode(_windows("item_template")).alias("item_at", "window"))
-    asked = folder.write(
-        asked.where(literal(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW))) >= LITERALS).select("item_id", "item_at", "window"),
-        "windows",
-    )
+    asked = asked.where(literal(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW))) >= LITERALS).drop("item_template")
+    whole = F.when(F.size("item_words") < WINDOW, F.array(F.xxhash64("item_words"))).otherwise(_windows("item_words"))
+    verbatim = items.select("item_id", F.posexplode(whole).alias("item_at", "window"))
+    asked = folder.write(asked.unionByName(verbatim).distinct().select("item_id", "item_at", "window"), "windows")
     keyed = with_row_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
-    cut = keyed.select("doc_id", *ROW_KEY, template(words(F.col("text"))).alias("template"))
-    seen = cut.select("doc_id", *ROW_KEY, F.posexplode(_windows("template")).alias("doc_at", "window"))
+    cut = keyed.select(*ROW_KEY, words(F.col("text")).alias("words")).select("*", template(F.col("words")).alias("template"))
+    kinds = F.array(_windows("template"), *(_windows("words", width) for width in (WINDOW, *short)))
+    seen = cut.select(*ROW_KEY, F.explode(kinds).alias("windows")).select(*ROW_KEY, F.posexplode("windows").alias("doc_at", "window"))
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     with early_filter(docs.sparkSession):
         alignments = folder.write(
@@ -95,10 +100,25 @@ def benchmark_leaks(
             keyed.join(leaking.where("found > 0"), ROW_KEY).dropDuplicates(ROW_KEY).select("doc_id", *ROW_KEY, words(F.col("text")).alias("doc_words")),
             "texts",
         )
-    places = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW - 1))))
-    aligned = alignments.join(texts, ROW_KEY).join(items, "item_id").withColumn("places", places)
+    positions = F.sequence(F.lit(0), F.size("item_words") - 1)
+    aligned = (
+        alignments.join(texts, ROW_KEY)
+        .join(items, "item_id")
+        .withColumn("found_words", F.transform(positions, lambda p: F.get("doc_words", p + F.col("shift"))))
+        .drop("doc_words")
+        .withColumn("found_template", template(F.col("found_words")))
+    )
+    equal = lambda p: F.get("item_template", p).eqNullSafe(F.get("found_template", p))
+    breaks = F.concat(F.array(F.lit(-1)), F.filter(positions, lambda p: ~equal(p)), F.array(F.size("item_words")))
+    # Between two breaks all words agree; such a stretch counts if a matched window starts in it.
+    stretches = F.transform(
+        F.sequence(F.lit(1), F.size("breaks") - 1), lambda k: F.struct(F.get("breaks", k - 1).alias("after"), F.get("breaks", k).alias("before"))
+    )
+    matched = F.filter(stretches, lambda r: F.exists("starts", lambda s: (s > r["after"]) & (s < r["before"])))
+    places = F.flatten(F.transform(matched, lambda r: F.sequence(r["after"] + 1, r["before"] - 1)))
+    aligned = aligned.withColumn("breaks", breaks).withColumn("places", places)
     slots = F.filter("places", lambda p: F.get("item_template", p).isin("#", "@", "%"))
-    pairs = F.transform(slots, lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("doc_words", p + F.col("shift")).alias("new")))
+    pairs = F.transform(slots, lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("found_words", p).alias("new")))
     # A slot agrees if no slot with the same old value has another new value.
     agreeing = F.filter("pairs", lambda a: ~F.exists("pairs", lambda b: (b["old"] == a["old"]) & (b["new"] != a["new"])))
     judged = aligned.withColumn("pairs", pairs).select(

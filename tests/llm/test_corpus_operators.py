@@ -148,6 +148,19 @@ def test_reparameterised_questions_are_found(spark, nothing):
     assert decontamination.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_short_and_number_rich_questions_are_found(spark):
+    questions = {
+        1: "what is the capital of France",
+        2: "In 12 by 15 by 18 boxes Anna packs how many red marbles",
+        3: "12 plus 15 minus 18 times 3 plus 40 minus 7 times 99 equals 5 or 6",
+    }
+    docs = [(k, f"{passage(k, 30)} {q}. {passage(k + 50, 30)}") for k, q in questions.items()] + [(4, "what is the capital of Spain"), (5, "12 plus 15 is 27")]
+    found = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_toxic_words_are_learned_and_held_out_labels_are_not(spark, nothing):
     # Texts are made up for the test.
     rows = [(k, f"{passage(k, 20)} {'you idiot' if k % 4 == 0 else 'fine day'}") for k in range(200)]
