@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: every number, capitalised word and unit turns into a placeholder of its
-type. Windows of template words are joined by hash, and so are windows of the words themselves,
-which find copies of questions that are short or hold little but numbers and names. Matches of one
+type. Windows of template words are joined by hash. So are windows of the lower-cased words, which
+find copies in other letter case and of questions that are short or hold little but numbers and
+names. Matches of one
 document and one question at one distance form an alignment, which extends as far as the template
 words agree; there, each value of the question must stand for one value
 of the document throughout, as it does in a copy and in a re-parameterised question.
@@ -57,6 +58,23 @@ def _windows(tokens: str, width: int = WINDOW) -> Column:
     )
 
 
+def _literals(window: Column) -> Column:
+    """How many words of a template window are no placeholders."""
+    return F.size(F.filter(window, lambda t: ~t.isin("#", "@", "%")))
+
+
+def _caseless_windows(plain: str, masked: str) -> Column:
+    """Hash of each window of lower-cased words, in order; empty if there are fewer.
+
+    ``masked`` is the template of ``plain``. It is hashed where a window has enough other words, so that
+    numbers and units may differ there, and the words themselves elsewhere.
+    """
+    starts = F.sequence(F.lit(1), F.size(plain) - (WINDOW - 1))
+    window = lambda tokens, k: F.slice(tokens, k, F.lit(WINDOW))
+    hashed = lambda k: F.xxhash64(F.when(_literals(window(masked, k)) >= LITERALS, window(masked, k)).otherwise(window(plain, k)))
+    return F.when(F.size(plain) >= WINDOW, F.transform(starts, hashed)).otherwise(F.array().cast("array<bigint>"))
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
@@ -72,19 +90,22 @@ def benchmark_leaks(
     items = folder.write(
         benchmark.select(F.col(item_col).alias("item_id"), words(F.col("text")).alias("item_words"))
         .where(F.size("item_words") > 0)
-        .select("*", template(F.col("item_words")).alias("item_template")),
+        .select("*", template(F.col("item_words")).alias("item_template"), F.transform("item_words", F.lower).alias("item_plain"))
+        .select("*", template(F.col("item_plain")).alias("item_masked")),
         "items",
     )
     short = sorted(row[0] for row in items.select(F.size("item_words")).where(F.size("item_words") < WINDOW).distinct().collect())
-    literal = lambda window: F.size(F.filter(window, lambda t: ~t.isin("#", "@", "%")))
     asked = items.select("item_id", "item_template", F.posexplode(_windows("item_template")).alias("item_at", "window"))
-    asked = asked.where(literal(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW))) >= LITERALS).drop("item_template")
-    whole = F.when(F.size("item_words") < WINDOW, F.array(F.xxhash64("item_words"))).otherwise(_windows("item_words"))
-    verbatim = items.select("item_id", F.posexplode(whole).alias("item_at", "window"))
-    asked = folder.write(asked.unionByName(verbatim).distinct().select("item_id", "item_at", "window"), "windows")
+    asked = asked.where(_literals(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW))) >= LITERALS).drop("item_template")
+    whole = F.when(F.size("item_words") < WINDOW, F.array(F.xxhash64("item_plain"))).otherwise(_caseless_windows("item_plain", "item_masked"))
+    caseless = items.select("item_id", F.posexplode(whole).alias("item_at", "window"))
+    asked = folder.write(asked.unionByName(caseless).distinct().select("item_id", "item_at", "window"), "windows")
     keyed = with_row_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
-    cut = keyed.select(*ROW_KEY, words(F.col("text")).alias("words")).select("*", template(F.col("words")).alias("template"))
-    kinds = F.array(_windows("template"), *(_windows("words", width) for width in (WINDOW, *short)))
+    cut = keyed.select(*ROW_KEY, words(F.col("text")).alias("words")).select(
+        *ROW_KEY, template(F.col("words")).alias("template"), F.transform("words", F.lower).alias("plain")
+    )
+    cut = cut.select("*", template(F.col("plain")).alias("masked"))
+    kinds = F.array(_windows("template"), _caseless_windows("plain", "masked"), *(_windows("plain", width) for width in short))
     seen = cut.select(*ROW_KEY, F.explode(kinds).alias("windows")).select(*ROW_KEY, F.posexplode("windows").alias("doc_at", "window"))
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     with early_filter(docs.sparkSession):
@@ -106,9 +127,11 @@ def benchmark_leaks(
         .join(items, "item_id")
         .withColumn("found_words", F.transform(positions, lambda p: F.get("doc_words", p + F.col("shift"))))
         .drop("doc_words")
-        .withColumn("found_template", template(F.col("found_words")))
+        .withColumns({"found_template": template(F.col("found_words")), "found_plain": F.transform("found_words", F.lower)})
+        .withColumn("found_masked", template(F.col("found_plain")))
     )
-    equal = lambda p: F.get("item_template", p).eqNullSafe(F.get("found_template", p))
+    same = lambda kind, p: F.get(f"item_{kind}", p).eqNullSafe(F.get(f"found_{kind}", p))
+    equal = lambda p: same("template", p) | same("masked", p)
     breaks = F.concat(F.array(F.lit(-1)), F.filter(positions, lambda p: ~equal(p)), F.array(F.size("item_words")))
     # Between two breaks all words agree; such a stretch counts if a matched window starts in it.
     stretches = F.transform(
@@ -118,7 +141,7 @@ def benchmark_leaks(
     places = F.flatten(F.transform(matched, lambda r: F.sequence(r["after"] + 1, r["before"] - 1)))
     aligned = aligned.withColumn("breaks", breaks).withColumn("places", places)
     slots = F.filter("places", lambda p: F.get("item_template", p).isin("#", "@", "%"))
-    pairs = F.transform(slots, lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("found_words", p).alias("new")))
+    pairs = F.transform(slots, lambda p: F.struct(F.get("item_plain", p).alias("old"), F.get("found_plain", p).alias("new")))
     # A slot agrees if no slot with the same old value has another new value.
     agreeing = F.filter("pairs", lambda a: ~F.exists("pairs", lambda b: (b["old"] == a["old"]) & (b["new"] != a["new"])))
     judged = aligned.withColumn("pairs", pairs).select(

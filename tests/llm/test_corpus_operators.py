@@ -161,6 +161,14 @@ def test_short_and_number_rich_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3)}
 
 
+def test_questions_in_other_letter_case_are_found(spark):
+    question = "A train leaves Lyon with 12 wagons and drives 340 km north while the second train waits for 12 more wagons in Lyon"
+    copies = [question.upper(), question.lower(), question.title(), question.upper().replace("12", "15").replace("340", "99"), passage(5, 80)]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert {(r.doc_id, r.shared_words) for r in found.collect()} == {(k, 23) for k in range(4)}
+
+
 def test_toxic_words_are_learned_and_held_out_labels_are_not(spark, nothing):
     # Texts are made up for the test.
     rows = [(k, f"{passage(k, 20)} {'you idiot' if k % 4 == 0 else 'fine day'}") for k in range(200)]
