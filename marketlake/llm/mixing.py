@@ -6,8 +6,9 @@ copy. Two documents at a time trade probability, weighted by their words, in a r
 direction until one of them is decided. A trade keeps the expected copies of both documents
 and the words of the pair, so a source misses its target by less than one document.
 
-Documents are decided in small groups. Each group leaves at most one undecided document, and
-these meet in groups of the next level, up to one group per source.
+Documents are decided in small groups. Each group leaves at most one undecided document and holds
+back a few others; these meet in groups of the next level, up to one group per source. There, the
+documents held back make up for the last rounding error.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ GROUP_ROWS = 1000
 def source_targets(
     sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_copies: float = MOST_COPIES
 ) -> DataFrame:
-    """``source, documents, source_size, target`` from ``sized(source, size)``.
+    """``source, documents, source_size, longest, target`` from ``sized(source, size)``.
 
     Sources in code-point order, NULL last, take ``weights`` in turn. They divide ``share`` times
     all words; no target exceeds ``most_copies`` times its source, and what a full source leaves
     is divided among the others by weight. With sources ordered by how soon they fill up, each
     is full exactly when the even level without all earlier ones would overfill it.
     """
-    totals = sized.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"), F.max("size").alias("longest"))
     turn = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
     weighted = totals.select(
         "*", F.get(F.array(*(F.lit(float(w)) for w in weights)), F.pmod(turn, F.lit(len(weights)))).alias("weight")
@@ -57,7 +58,7 @@ def source_targets(
         weighted.withColumns({"level": level, "room": F.col("most") / F.col("weight")})
         .withColumn("full", full)
         .withColumn("target", F.when(F.col("full"), F.col("most")).otherwise(common * F.col("weight")))
-        .select("source", "documents", "source_size", "target")
+        .select("source", "documents", "source_size", "longest", "target")
     )
 
 
@@ -65,8 +66,8 @@ def decide(group: pd.DataFrame, *, last: bool) -> pd.DataFrame:
     """Round the ``chance`` of a group's documents to 0 or 1, but for at most one of them.
 
     ``luck`` holds each document's own uniform random number. In the ``last`` group of a source
-    the remaining document goes to the nearer side, and what that adds or takes is made up for
-    by smaller documents of the group, as far as whole documents can.
+    the remaining document is taken or left, and what that adds or takes is made up for by smaller
+    documents of the group, as far as whole documents can. Of both ways the closer one counts.
     """
     group = group.sort_values(["size", *ROW_KEY], ascending=False, kind="stable")
     size, luck = group["size"].to_numpy(float), group["luck"].to_numpy()
@@ -88,16 +89,37 @@ def decide(group: pd.DataFrame, *, last: bool) -> pd.DataFrame:
         undecided = [one for one in (held, new) if 0 < chance[one] < 1]
         held = undecided[0] if undecided else -1
     if last and held >= 0:
-        surplus = (round(chance[held]) - chance[held]) * size[held]
-        chance[held] = round(chance[held])
-        for one in np.flatnonzero((size > 0) & (size < size[held]) & tradable):
-            change = size[one] * (1 - 2 * chance[one])
-            if abs(surplus + change) < abs(surplus):
-                chance[one] = 1 - chance[one]
-                surplus += change
+        smaller = np.flatnonzero((size > 0) & (size < size[held]) & tradable)
+        ways = []
+        for side in (round(chance[held]), 1 - round(chance[held])):
+            rounded, surplus = chance.copy(), (side - chance[held]) * size[held]
+            rounded[held] = side
+            for one in smaller:
+                change = size[one] * (1 - 2 * rounded[one])
+                if abs(surplus + change) < abs(surplus):
+                    rounded[one] = 1 - rounded[one]
+                    surplus += change
+            ways.append((abs(surplus), rounded))
+        chance = min(ways, key=lambda way: way[0])[1]
     return group.assign(chance=chance)
 
 
+def decide_part(part: pd.DataFrame, *, level: int) -> pd.DataFrame:
+    """Decide one of a source's groups, the last one if the source has no other at this ``level``.
+
+    Other groups hold back documents for the last one: together twice the words of the source's
+    longest document, which is enough to balance it whether it is taken or left.
+    """
+    groups = -(-int(part["documents"].iloc[0]) // GROUP_ROWS**level)
+    if groups <= 1:
+        return decide(part, last=True)
+    longest = part["longest"].iloc[0]
+    small = part[(part["chance"] > 0) & (part["chance"] < 1) & (part["size"] > 0) & (2 * part["size"] <= longest)].sort_values(ROW_KEY)
+    before = small["size"].cumsum() - small["size"]
+    held_back = part.index.isin(small.index[before < 2 * longest / groups])
+    return pd.concat([decide(part[~held_back], last=False), part[held_back]])
+
+
 def plan_mix(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -126,7 +148,7 @@ def plan_mix(
 
     mean = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     entries = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        sized["doc_id"], sized["source"], *ROW_KEY, "size", "documents", "source_size", "target",
+        sized["doc_id"], sized["source"], *ROW_KEY, "size", "documents", "source_size", "longest", "target",
         F.floor(mean).alias("whole"), (mean - F.floor(mean)).alias("chance"),
     )
     settled, level, groups = [], 0, largest
@@ -141,7 +163,7 @@ def plan_mix(
             }
         )
         decided = folder.write(
-            entries.groupBy("source", "part").applyInPandas(partial(decide, last=groups <= 1), entries.schema),
+            entries.groupBy("source", "part").applyInPandas(partial(decide_part, level=level), entries.schema),
             f"decided_{level}",
         )
         undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
