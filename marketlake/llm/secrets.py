@@ -1,7 +1,7 @@
 """Find secrets in documents, with a random forest that weeds out false positives.
 
-Every long unbroken run of key characters is a candidate; most are words, addresses or
-numbers. The forest looks at a candidate's length, its character transitions, how much of it
+Every long unbroken run of key characters is a candidate, and so is any value that the text names
+a token, key or password; most long runs are words, addresses or numbers. The forest looks at a candidate's length, its character transitions, how much of it
 the document's own words cover, where the document comes from, and the words around it. It is
 trained on findings that are labelled already.
 """
@@ -22,12 +22,20 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.staging import RunFolder, read_table
 
-#: Shortest candidate, and a bound on the findings the forest is trained on.
+#: Shortest candidate that nothing names, and a bound on the findings the forest is trained on.
 SHORTEST, TRAINING_FINDINGS = 16, 50_000
 PATH_CELLS = 16
 
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/=_\-.@]{{{SHORTEST},}}")
-_ASSIGNED = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\W{0,4}$")
+_NAME = r"(?<![^\W_])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+_ASSIGNED = re.compile(rf"(?i){_NAME}\W{{0,4}}$")
+#: A name and "=" that a candidate starts with; "=" at the end of a candidate is padding.
+_LEADING_NAME = re.compile(r"[^=]+=(?=[^=])")
+#: A named value: in quotes, right after "=", or up to the end of the line.
+_NAMED = re.compile(
+    rf"""(?i){_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?P<quote>["'])(?P<quoted>[^\s"']+)(?P=quote)"""
+    r"""|(?!(?:none|null|true|false)\b)(?:(?<==)(?P<direct>[^\s"',;&()]+)(?=[\s,;&)]|$)|(?P<line>[^\s"',;()]+)(?=[ \t]*[,;]?[ \t]*(?:[\r\n]|$))))"""
+)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -35,6 +43,22 @@ def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in ``text``, in order."""
+    long, unsplit = [], []
+    for m in _CANDIDATE.finditer(text):
+        name = _LEADING_NAME.match(m.group())
+        if name and len(m.group()) - name.end() < SHORTEST:
+            unsplit.append(m.span())
+        else:
+            long.append((m.start() + (name.end() if name else 0), m.end()))
+    spans = list(long)
+    for others in ([m.span(m.lastgroup) for m in _NAMED.finditer(text)], unsplit):
+        taken = {k for start, end in spans for k in range(start, end)} if others else set()
+        spans += [(start, end) for start, end in others if taken.isdisjoint(range(start, end))]
+    return sorted(spans)
+
+
 def candidate_features(candidate: str, words: set[str], path: str | None, before: str, after: str) -> list[float]:
     """What the forest sees of a candidate; ``words`` are the document's other words."""
     n = len(candidate)
@@ -47,7 +71,7 @@ def candidate_features(candidate: str, words: set[str], path: str | None, before
     return [
         float(n),
         -sum(c / n * math.log2(c / n) for c in Counter(candidate).values()),
-        *(moves[a, b] / (n - 1) for a in range(4) for b in range(4)),
+        *(moves[a, b] / max(1, n - 1) for a in range(4) for b in range(4)),
         sum(len(w) for w in parts if len(w) > 1 and w in words) / n,
         float(max(map(len, parts), default=0)) / n,
         float(before[-1:] in "\"'" and after[:1] in "\"'" and bool(before)),
@@ -64,12 +88,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for place, (text, path) in enumerate(zip(batch.column("text").to_pylist(), batch.column("path").to_pylist())):
-            found = list(_CANDIDATE.finditer(text or ""))
-            words = {w.lower() for w in _WORD.findall(_CANDIDATE.sub(" ", text))} if found else set()
-            for m in found:
-                before, after = text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 40]
-                features = candidate_features(m.group(), words, path, before, after)
-                rows.append({"place": place, "start": m.start(), "candidate": m.group(), "assigned": bool(_ASSIGNED.search(before)), "features": features})
+            spans = candidate_spans(text or "")
+            ends = [0, *(end for _, end in spans)]
+            others = " ".join(text[end:start] for end, (start, _) in zip(ends, [*spans, (len(text), 0)])) if spans else ""
+            words = {w.lower() for w in _WORD.findall(others)}
+            for start, end in spans:
+                before, after = text[max(0, start - 40) : start], text[end : end + 40]
+                features = candidate_features(text[start:end], words, path, before, after)
+                rows.append({"place": place, "start": start, "candidate": text[start:end], "assigned": bool(_ASSIGNED.search(before)), "features": features})
         table = pa.RecordBatch.from_pylist(rows, schema=schema)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(table.column("place")), *table.columns[1:]], names=["doc_id", *schema.names[1:]])
 
