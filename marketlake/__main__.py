@@ -16,10 +16,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlake.plans import analytics, lake, models, quality, reports, statistics
+from marketlake.plans import analytics, baskets, demand, lake, models, nearby, quality, reports, statistics, timelines
 from marketlake.sources.tables import TrustedTables
 
-REPORT_MODULES = (reports, analytics, quality, statistics, models)
+REPORT_MODULES = (reports, analytics, timelines, nearby, baskets, demand, quality, statistics, models)
 
 
 def report_functions() -> dict:
