@@ -6,6 +6,7 @@ Layout under a lake root::
     raw/<zone>/<table>/      header CSV, one file per write task
     trusted/<table>/         Snappy Parquet, fully replaced by each cleaning run
     refined/<folder>/        Snappy Parquet, one folder per published report
+    <zone>/_tables.json      which tables the zone holds after its latest runs
 
 Every write counts its rows with ``DataFrame.observe`` during the write itself, so each table
 is scanned once per write (no separate ``count()`` pass). Audits are returned as small
@@ -32,6 +33,7 @@ from marketlake.sources import catalog
 from marketlake.sources.csvzone import read_csv, read_header, read_source_csv, schema_for_header, write_csv
 from marketlake.sources.files import glob_matches, list_data_files, path_exists
 from marketlake.sources.tables import RawTables, TrustedTables
+from marketlake.sources.zone_record import MissingTableError, holds, read_record, update_record
 from marketlake.specs import SPECS, TABLES, ZONES, TableSpec, spec
 
 REFINED_ROOT_CONF = "spark.marketlake.refined.root"
@@ -123,8 +125,10 @@ def land_raw_zone(
     """Write each source table as header CSV under ``raw/<zone>/<table>/``, overwriting.
 
     Returns one row per expected table: rows landed (all rows, repeated and blank-key rows
-    included), or status 'missing' with NULL rows when the source is absent; the run goes on.
+    included), or status 'missing' with NULL rows when the source is absent; the run goes on,
+    and an earlier landing of that table no longer belongs to the zone.
     """
+    specs = list(specs)
 
     def land(s: TableSpec) -> tuple:
         df = sources.get(s.name)
@@ -134,7 +138,9 @@ def land_raw_zone(
         write_csv(df.observe(obs, _count_metric()), paths.raw_table(s))
         return (s.name, s.zone, int(obs.get["rows"]), "landed")
 
-    return spark.createDataFrame(_in_parallel(land, list(specs), concurrency), LANDING_SCHEMA)
+    rows = _in_parallel(land, specs, concurrency)
+    update_record(spark, paths.raw, {name: status == "landed" for name, _, _, status in rows})
+    return spark.createDataFrame(rows, LANDING_SCHEMA)
 
 
 def read_landed(spark: SparkSession, paths: LakePaths, s: TableSpec) -> DataFrame:
@@ -153,17 +159,22 @@ def read_landed(spark: SparkSession, paths: LakePaths, s: TableSpec) -> DataFram
 AUDIT_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, rows_dropped bigint"
 
 
-def clean_table(spark: SparkSession, paths: LakePaths, s: TableSpec) -> tuple | None:
+def clean_table(
+    spark: SparkSession, paths: LakePaths, s: TableSpec, landed: str | None = None
+) -> tuple | None:
     """Clean one landed table into ``trusted/<table>``; returns (before, after) or None if absent.
 
+    ``landed`` names the table's CSV where it isn't under the table's own name.
+
     The raw file's own header decides the column order; names are normalised (a collision is
     an error) and typed by the spec. Dates are read as text and parsed leniently: an unreadable
     one becomes NULL and its row stays. Before and after counts are observed during the write.
     """
-    raw_path = paths.raw_table(s)
-    if not path_exists(spark, raw_path):
+    raw_path = landed or paths.raw_table(s)
+    if not (path_exists(spark, raw_path) if landed else holds(spark, paths.raw, s.name, raw_path)):
         return None
-    schema = schema_for_header(read_header(spark, raw_path), s.schema)
+    header = read_header(spark, raw_path)
+    schema = schema_for_header(header, s.schema)
     missing = set(s.keys) - set(schema.names)
     if missing:
         raise ValueError(f"{s.name} has no key column {', '.join(sorted(missing))}")
@@ -171,7 +182,7 @@ def clean_table(spark: SparkSession, paths: LakePaths, s: TableSpec) -> tuple |
         if field.name in s.date_columns:
             field.dataType = T.StringType()
     before, after = Observation(f"before_{s.name}"), Observation(f"after_{s.name}")
-    raw = read_csv(spark, raw_path, schema).observe(before, _count_metric())
+    raw = read_csv(spark, raw_path, schema, header[-1].endswith("\r")).observe(before, _count_metric())
     cleaned = to_trusted(raw, s).observe(after, _count_metric())
     (
         cleaned.write.mode("overwrite")
@@ -189,8 +200,9 @@ def clean_raw_zone(
 ) -> DataFrame:
     """The cleaning job: every landed table to its trusted Parquet table, with an audit.
 
-    A table missing from the raw zone gives no trusted table and an audit row of NULLs. Each
-    trusted table is replaced whole, so a rerun after a stop rewrites every table.
+    A table missing from the raw zone gives no trusted table and an audit row of NULLs; one
+    that an earlier run cleaned no longer belongs to the trusted zone. Each trusted table is
+    replaced whole, so a rerun after a stop rewrites every table.
     """
 
     def clean(s: TableSpec) -> tuple:
@@ -199,7 +211,9 @@ def clean_raw_zone(
             return (s.name, None, None, None)
         return (s.name, counts[0], counts[1], counts[0] - counts[1])
 
-    return spark.createDataFrame(_in_parallel(clean, list(specs), concurrency), AUDIT_SCHEMA)
+    rows = _in_parallel(clean, list(specs), concurrency)
+    update_record(spark, paths.trusted, {name: after is not None for name, _, after, _ in rows})
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
 def write_trusted_from_source(
@@ -220,8 +234,9 @@ def write_trusted_from_source(
 
 
 def landed_file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
-    """One row per non-empty data file under the raw root: path, zone, table, size in KiB."""
+    """One row per non-empty data file of the raw zones' tables: path, zone, table, size in KiB."""
     files = list_data_files(spark, raw_root)
+    gone = [name for name, held in read_record(spark, raw_root).items() if not held]
     parts = F.regexp_extract("path", r"([^/]+)/([^/]+)/[^/]+$", 1), F.regexp_extract(
         "path", r"([^/]+)/([^/]+)/[^/]+$", 2
     )
@@ -231,7 +246,7 @@ def landed_file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
         parts[1].alias("table_name"),
         round_ratio("length", 1024, 1).alias("size_kb"),
         F.col("length").alias("_bytes"),
-    )
+    ).filter(~F.col("table_name").isin(gone))
 
 
 def raw_zone_stats(spark: SparkSession, inventory: DataFrame, zones=ZONES) -> DataFrame:
@@ -324,7 +339,7 @@ def register_trusted_tables(
 ) -> DataFrame:
     """Register every trusted table under its SQL name and report what a count returns."""
     catalog.ensure_database(spark, database, f"{paths.root}/catalog/{database}.db")
-    present = [s for s in specs if path_exists(spark, paths.trusted_table(s.name))]
+    present = [s for s in specs if holds(spark, paths.trusted, s.name, paths.trusted_table(s.name))]
     for s in present:
         catalog.register_parquet_table(spark, database, s.sql_name, paths.trusted_table(s.name))
 
@@ -418,7 +433,8 @@ def publish_reports(
     """Run the five Spark reports, write each to ``<root>/<folder>`` and summarise.
 
     Each report is computed once per write; its row count is observed during the write.
-    ``seconds`` is each report's own wall time (reports may overlap).
+    ``seconds`` is each report's own wall time (reports may overlap). A report that needs a
+    table the lake doesn't hold is skipped, with a NULL row count.
     """
 
     def publish(entry) -> tuple:
@@ -426,8 +442,12 @@ def publish_reports(
         start = time.perf_counter()
         obs = Observation(f"publish_{name}")
         path = f"{root.rstrip('/')}/{folder}"
+        try:
+            result = report(t)
+        except MissingTableError:
+            return (name, None, path, time.perf_counter() - start)
         (
-            report(t)
+            result
             .observe(obs, _count_metric())
             .write.mode("overwrite")
             .option("compression", "snappy")
@@ -436,9 +456,41 @@ def publish_reports(
         return (name, int(obs.get["rows"]), path, time.perf_counter() - start)
 
     rows = _in_parallel(publish, list(PUBLISHED_REPORTS), concurrency)
+    published = {folder: row[1] is not None for (_, folder, _), row in zip(PUBLISHED_REPORTS, rows)}
+    update_record(spark, root.rstrip("/"), published)
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)
 
 
+# ---------------------------------------------------------------------------------------
+# Whole runs
+# ---------------------------------------------------------------------------------------
+
+
+def refresh_lake(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame | None],
+    paths: LakePaths,
+    concurrency: int = DEFAULT_CONCURRENCY,
+) -> DataFrame:
+    """Land, check, clean and publish in one run; the rows that each stage then holds.
+
+    Returns ``stage, name, row_count`` with stages 'raw', 'trusted' and 'refined'. A missing
+    source is skipped in every stage, and so are the reports that need it. Fails if a raw zone
+    ends up empty, if two headings normalise to one name, or if a key column is missing.
+    """
+    landed = land_raw_zone(spark, sources, paths, concurrency=concurrency)
+    enforce_raw_zone_gate(raw_zone_gate(raw_zone_stats(spark, landed_file_inventory(spark, paths.raw))))
+    cleaned = clean_raw_zone(spark, paths, concurrency=concurrency)
+    published = publish_reports(spark, TrustedTables.from_zone(spark, paths.trusted), paths.refined, concurrency)
+    stages = (("raw", landed, "table_name", "rows_landed"), ("trusted", cleaned, "table_name", "rows_after"),
+              ("refined", published, "report_name", "row_count"))
+    held = [
+        df.select(F.lit(stage).alias("stage"), F.col(name).alias("name"), F.col(count).alias("row_count"))
+        for stage, df, name, count in stages
+    ]
+    return held[0].unionByName(held[1]).unionByName(held[2]).filter("row_count IS NOT NULL")
+
+
 def refined_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Newest modification time of the refined zone's data files, as 'yyyy-MM-dd HH:mm UTC'."""
     tz = spark.conf.get("spark.sql.session.timeZone")
@@ -590,6 +642,7 @@ __all__ = [
     "raw_zone_gate",
     "raw_zone_stats",
     "refined_freshness",
+    "refresh_lake",
     "register_trusted_tables",
     "run_sql_reports",
     "source_file_manifest",

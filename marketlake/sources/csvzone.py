@@ -43,13 +43,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, crlf: bool = False) -> DataFrame:
     """Read header CSV with an explicit schema, text kept byte for byte.
 
+    ``crlf`` reads files whose lines end in carriage return and line feed; line breaks inside
+    their quoted text become line feeds.
+
     Without a schema the types are inferred (an extra pass over the data; a zip code such
     as '01310' would become a number), so production reads always pass one.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**{k: v for k, v in READ_OPTIONS.items() if not (crlf and k == "lineSep")})
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.clean import to_trusted
+from marketlake.sources.zone_record import MissingTableError, holds
 from marketlake.specs import spec
 
 
@@ -38,7 +39,7 @@ class TrustedTables:
     """Trusted tables: blank-key rows dropped, date text parsed, repeated rows kept.
 
     ``from_raw`` cleans on read (no ``ingested_at``); ``from_zone`` reads a trusted zone
-    written by the cleaning job.
+    written by the cleaning job, and fails on a table that the zone doesn't hold.
     """
 
     def __init__(self, spark: SparkSession, loader):
@@ -54,7 +55,13 @@ class TrustedTables:
     @classmethod
     def from_zone(cls, spark: SparkSession, trusted_root: str) -> TrustedTables:
         root = trusted_root.rstrip("/")
-        return cls(spark, lambda name: spark.read.parquet(f"{root}/{name}"))
+
+        def load(name: str) -> DataFrame:
+            if not holds(spark, root, name, f"{root}/{name}"):
+                raise MissingTableError(f"the trusted zone {root} holds no table {name}")
+            return spark.read.parquet(f"{root}/{name}")
+
+        return cls(spark, load)
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
