@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,20 +40,18 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def term_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of all rows, accumulated over the terms' postings."""
+    """Inner products of all rows, accumulated over the terms' postings.
+
+    A term's postings are added whole to every query that has any weight; zeros add nothing.
+    """
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[1]
     kind = np.int32 if bound < 2**31 else np.int64
     scores = np.zeros((len(queries), len(candidates)), kind)
-    for term in range(queries.shape[1]):
-        weights = candidates[:, term].astype(kind)
-        postings = np.flatnonzero(weights)
-        asking = np.flatnonzero(queries[:, term])
-        if len(postings) == len(weights) and len(asking) == len(queries):
-            scores += queries[:, term, None].astype(kind) * weights
-            continue
-        weights = weights[postings]
-        for query in asking:
-            scores[query, postings] += kind(queries[query, term]) * weights
+    added = np.empty_like(scores)
+    wanted, postings = queries.T.astype(kind), candidates.T.astype(kind)
+    for weights, posting in zip(wanted, postings):
+        if weights.any():
+            scores += np.multiply(weights[:, None], posting, out=added)
     return scores
 
 
@@ -62,7 +61,7 @@ def _best(top: int):
         found: list[list] = [[], [], [], []]
         if candidates.num_rows and queries.num_rows:
             candidates = candidates.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-            width = max(max(len(v) for v in t["weights"].to_pylist()) for t in (candidates, queries))
+            width = max(int(pc.max(pc.list_value_length(t["weights"])).as_py()) for t in (candidates, queries))
             own, ids = candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
             asked, query_ids = queries["row"].to_numpy(), queries["vec_id"].to_numpy()
             postings, wanted = _matrix(candidates["weights"], width), _matrix(queries["weights"], width)
