@@ -10,7 +10,7 @@ on word presence, fitted to labelled documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.staging import ROW_KEY, read_table, with_row_key
+from marketlake.llm.staging import ROW_KEY, RunFolder, read_table, with_row_key
 
 #: Letters that a character is read as.
 LOOKALIKES = {
@@ -31,16 +31,16 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Log-probability of reading a character as another letter, a mask as a letter, a separator or a repeat as nothing,
 #: a separator as the end of a word.
 READ_AS, UNMASK, DROP, SPLIT = -0.5, -2.0, -0.5, -1.5
-#: Readings that decoding keeps after each character.
-READINGS = 60
+#: More than three masks in a row are a line, not letters.
+LINE = re.compile(r"(?:[*#%?][\s.\-_~]*){4,}")
 
 ORDER = 4
 SYMBOLS = 28  # word boundary, a to z, any other letter
-#: Bounds on what the classifier is fitted to.
-TRAINING_DOCUMENTS, TRAINING_WORDS = 20_000, 4_000
+#: Labelled documents of each kind, at most, that the classifier is fitted to.
+TRAINING_DOCUMENTS = 10_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_SPACED = re.compile(r"(?<![^\s])(?:[^\s][ .\-_*~]){3,}[^\s](?![^\s.,!?;:])")
+_SPACED = re.compile(r"(?<![^\s])(?:[^\s][ .\-_*~]{1,3}){3,}[^\s](?![^\s.,!?;:])")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 
 _CODES = np.zeros(256, np.int64)
@@ -80,7 +80,10 @@ def character_model(texts: DataFrame) -> np.ndarray:
 
 
 def restore_words(run: str, model: np.ndarray) -> list[str]:
-    """The likeliest reading of a disguised word, or of several spelt out in one run, lower case."""
+    """The likeliest reading of a disguised word, or of several spelt out in one run, lower case.
+
+    Every state that can be reached is kept, a state being the last three letters.
+    """
     # A path is its score, its last symbol and a link to the path before, so that long runs take linear time.
     paths: dict[tuple, tuple[float, str, tuple | None]] = {(0,) * (ORDER - 1): (0.0, "", None)}
     for char in run.lower():
@@ -106,7 +109,7 @@ def restore_words(run: str, model: np.ndarray) -> list[str]:
                 onward = (state[1], state[2], code)
                 if onward not in reached or total > reached[onward][0]:
                     reached[onward] = (total, letter, path)
-        paths = dict(sorted(reached.items(), key=lambda item: -item[1][0])[:READINGS])
+        paths = reached
     ends = ((path[0] + float(model[((s[0] * SYMBOLS + s[1]) * SYMBOLS + s[2]) * SYMBOLS]), path) for s, path in paths.items())
     path, letters = max(ends, key=lambda end: end[0])[1], []
     while path:
@@ -116,21 +119,32 @@ def restore_words(run: str, model: np.ndarray) -> list[str]:
 
 
 class Restorer:
-    """Finds a text's words, disguised ones restored; remembers recent readings."""
+    """Finds a text's words, disguised ones restored; remembers recent readings.
+
+    Of the ``wanted`` words, also those that a single space cuts in two are found, where the whole
+    word is likelier than its halves.
+    """
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray, wanted: Iterable[str] = ()):
         self._restore = lru_cache(maxsize=100_000)(lambda run: restore_words(run, model))
+        halves = ((w[:k], w[k:]) for w in wanted for k in range(1, len(w)))
+        self._halves = {h for h in halves if self._restore(" ".join(h)) == ["".join(h)]}
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
-        tokens = {t.strip(".,;:\"()[]&?!*#%") for t in set(text.split())}
+        order = text.split()
+        tokens = {t.strip(".,;:\"()[]&?!*#%") for t in set(order)}
         disguised = {t for t in tokens if not t.isalpha() and any(map(str.isalpha, t))}
         if _REPEATED.search(text):
             disguised |= {t for t in tokens if _REPEATED.search(t)}
         disguised |= {m.group() for m in _SPACED.finditer(text)}
         found = set(_WORD.findall(text))
         for run in disguised:
-            found.update(self._restore(run))
+            for part in LINE.split(run):
+                if part and not part.isspace():
+                    found.update(self._restore(part))
+        if self._halves:
+            found.update(a + b for a, b in self._halves.intersection(zip(order, order[1:])))
         return found
 
 
@@ -139,7 +153,8 @@ def _presence(model) -> object:
         restorer = Restorer(model.value)
         for batch in batches:
             words = [sorted(restorer.words(t.as_py())) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], names=["toxic", "words"])
+            kept = [batch.column(c) for c in ("toxic", "same")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(words, pa.list_(pa.string()))], names=["toxic", "same", "words"])
 
     return run
 
@@ -154,7 +169,7 @@ def _placed(places: dict[str, int]):
 
 
 def fit_words(documents: list[np.ndarray], toxic: np.ndarray, n_words: int, rounds: int = 400) -> np.ndarray:
-    """Weights of a logistic regression on word presence, the bias last."""
+    """Weights of a logistic regression on word presence, the bias last. A text without known words counts as clean."""
     rows = np.repeat(np.arange(len(documents)), [len(d) + 1 for d in documents])
     columns = np.concatenate([np.append(d, n_words) for d in documents]).astype(np.int64)
     weights, speed = np.zeros(n_words + 1), np.full(n_words + 1, 1e-8)
@@ -162,20 +177,30 @@ def fit_words(documents: list[np.ndarray], toxic: np.ndarray, n_words: int, roun
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights[columns], len(documents)), -30, 30)))
         slope = np.bincount(columns, ((chance - toxic) * share)[rows], n_words + 1) + 1e-5 * weights
+        slope[-1] += 0.05 / (1 + np.exp(-weights[-1]))
         speed += slope**2
         weights -= 0.5 * slope / np.sqrt(speed)
     return weights
 
 
-def learn_toxic_words(labelled: DataFrame, model) -> dict[str, float]:
-    """Word weights from ``labelled(text, toxic)``; the empty word carries the bias.
+def labelled_sample(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic``: at most ``TRAINING_DOCUMENTS`` ids of each label, by hash."""
+    kinds = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    pick = lambda toxic: kinds.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    return pick(1).unionByName(pick(0))
 
-    Words are chosen by how clearly their presence goes with the label, measured on all
-    labelled texts, each distinct text once. The regression is fitted to at most
-    ``TRAINING_DOCUMENTS`` of them, taken by hash.
+
+def learn_toxic_words(texts: DataFrame, labels: DataFrame, model) -> dict[str, float]:
+    """Word weights from ``texts(doc_id, text)`` and ``labels(doc_id, toxic)``; the empty word carries the bias.
+
+    A bounded sample of labelled ids goes to the texts, which stay where they are. Words are
+    chosen by how clearly their presence goes with the label, each distinct text counting once.
     """
-    distinct = labelled.where("toxic IS NOT NULL").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
-    present = distinct.mapInArrow(_presence(model), "toxic int, words array<string>").persist()
+    folder = RunFolder(texts.sparkSession, "toxicity")
+    sample = F.broadcast(folder.write(labelled_sample(labels), "sample"))
+    read = texts.join(sample, "doc_id").select("toxic", F.xxhash64("text").alias("same"), "text")
+    present = read.mapInArrow(_presence(model), "toxic int, same long, words array<string>").dropDuplicates(["same"])
+    present = folder.write(present, "words")
     totals = present.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not totals[1] or totals[1] == totals[0]:
         return {"": 8.0 if totals[1] else -8.0}
@@ -185,20 +210,17 @@ def learn_toxic_words(labelled: DataFrame, model) -> dict[str, float]:
     )
     expected = F.col("n") * F.lit(toxic_share)
     clear = (F.col("bad") - expected) / F.sqrt(expected * F.lit(1 - toxic_share) + 1)
-    chosen = word.where("n >= 5").withColumn("clear", F.abs(clear)).where("clear >= 5").orderBy(F.desc("clear"), "word")
-    places = {row["word"]: k for k, row in enumerate(chosen.limit(TRAINING_WORDS).collect())}
-    share = F.pmod(F.xxhash64("words"), F.lit(1_000_000)) < F.lit(int(1e6 * min(1, TRAINING_DOCUMENTS / totals[0])))
-    sample = present.where(share).mapInArrow(_placed(places), "toxic int, places array<int>").limit(TRAINING_DOCUMENTS).collect()
-    present.unpersist()
-    documents = [np.array(row["places"], np.int64) for row in sample]
-    weights = fit_words(documents, np.array([row["toxic"] for row in sample], float), len(places))
+    places = {row["word"]: k for k, row in enumerate(word.where("n >= 5").where(F.abs(clear) >= 5).select("word").orderBy("word").collect())}
+    rows = present.mapInArrow(_placed(places), "toxic int, places array<int>").collect()
+    documents = [np.array(row["places"], np.int64) for row in rows]
+    weights = fit_words(documents, np.array([row["toxic"] for row in rows], float), len(places))
     return {"": float(weights[-1])} | {w: float(weights[k]) for w, k in places.items()}
 
 
 def _score(model, weights: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model.value)
         bias, known = weights[""], {w: x for w, x in weights.items() if w}
+        restorer = Restorer(model.value, [w for w, x in known.items() if x > 0])
         for batch in batches:
             sums = np.array([bias + sum(known[w] for w in known.keys() & restorer.words(t.as_py())) for t in batch.column("text")])
             scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
@@ -227,8 +249,7 @@ def toxicity_scores(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     model = spark.sparkContext.broadcast(character_model(texts.select("text")))
     taught = labels.select(F.col(id_col).alias("doc_id"), "toxic").where(~held_out(F.col("doc_id")))
-    taught = taught.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    weights = learn_toxic_words(texts.join(taught, "doc_id").select("text", "toxic"), model)
+    weights = learn_toxic_words(texts, taught, model)
     keyed = with_row_key(texts, "doc_id", "text").select("doc_id", *ROW_KEY, "text")
     id_type = keyed.schema["doc_id"].dataType.simpleString()
     scored = keyed.mapInArrow(_score(model, weights), f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long, score double")
