@@ -36,7 +36,7 @@ LAYOUT = {
 }
 
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 _TOUCHING_SPACES = re.compile(r"\s | \s")
 
 
@@ -87,8 +87,8 @@ def _tokenize(tokenizer_file: str, end_id: int):
         part, offset = TaskContext.get().partitionId(), 0
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
                 encoded = [ids + end for ids in encoder.encode([t or "" for t in rows.column("text").to_pylist()])]
                 bounds = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
                 values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
