@@ -23,6 +23,8 @@ WINDOW = 8
 LITERALS = 5
 #: Aligned words that make a leak (or the whole question, if shorter).
 SHARED_WORDS = 13
+#: Words that a question must have; fewer are found in any text.
+SHORTEST = 4
 #: Share of aligned placeholders that must agree with one substitution.
 CONSISTENT = 0.8
 
@@ -83,13 +85,13 @@ def benchmark_leaks(
     ``shared_words`` counts the document's words in the alignment; ``consistent`` is the share of
     placeholders that agree with one substitution. Documents without a leak have no row, so
     have NULL and empty texts. A question of fewer than eight words leaks where all its words stand
-    in a row. With other values, a question is found by windows that hold more than placeholders.
+    in a row; one of fewer than four is never searched, as common words would match any document. With other values, a question is found by windows that hold more than placeholders.
     Repeated documents give one row together.
     """
     folder = RunFolder(docs.sparkSession, "decontamination")
     items = folder.write(
         benchmark.select(F.col(item_col).alias("item_id"), words(F.col("text")).alias("item_words"))
-        .where(F.size("item_words") > 0)
+        .where(F.size("item_words") >= SHORTEST)
         .select("*", template(F.col("item_words")).alias("item_template"), F.transform("item_words", F.lower).alias("item_plain"))
         .select("*", template(F.col("item_plain")).alias("item_masked")),
         "items",

@@ -36,20 +36,3 @@ def suffix_array(text: bytes) -> list[int]:
             free[prefixes[j]] += 1
             j = smaller[j]
     return order
-
-
-def shared_prefixes(text: bytes, order: list[int]) -> list[int]:
-    """Per place in ``order``, the bytes shared with the suffix one place before (0 for the first)."""
-    n, rank, shared, common = len(text), [0] * len(text), [0] * len(text), 0
-    for place, start in enumerate(order):
-        rank[start] = place
-    for i in range(n):
-        if not rank[i]:
-            common = 0
-            continue
-        j = order[rank[i] - 1]
-        while max(i, j) + common < n and text[i + common] == text[j + common]:
-            common += 1
-        shared[rank[i]] = common
-        common = max(0, common - 1)
-    return shared

@@ -192,3 +192,9 @@ def test_licences_quality_and_secrets_take_odd_rows(spark, docs, rows, nothing):
     found = secrets.find_secrets(candidates, candidates.withColumn("secret", F.col("assigned"))).collect()
     assert [r.candidate for r in found] in ([token], [])
     assert secrets.secret_candidates(nothing).count() == 0
+
+
+def test_one_common_word_is_no_question(spark):
+    docs = spark.createDataFrame([(1, "the end of the day"), (2, "the the the the")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(7, "the"), (8, "Of the")], "item_id long, text string"))
+    assert found.count() == 0
