@@ -68,8 +68,8 @@ def _reviews_per_order(t: TrustedTables) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def ticket_by_state_core(t: TrustedTables, status: str | None, k: int) -> DataFrame:
-    """Mean payment row and distinct orders per customer state (shared by two reports).
+def ticket_sums(t: TrustedTables, status: str | None = "delivered") -> DataFrame:
+    """Payment cents, payment rows and distinct orders per customer state.
 
     Payments are reduced to (cents, rows) per order inside the order shuffle that the join to
     orders needs anyway (no shuffle at all when both tables are bucketed by order), then the
@@ -87,12 +87,16 @@ def ticket_by_state_core(t: TrustedTables, status: str | None, k: int) -> DataFr
         .join(payments, "order_id")
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
     )
-    agg = joined.groupBy("customer_state").agg(
+    return joined.groupBy("customer_state").agg(
         F.sum("_c").alias("_cents"),
         F.sum("_n").alias("_n"),
         F.count_distinct("order_id").alias("total_orders"),
     )
-    ranked = agg.select(
+
+
+def ticket_ranking(sums: DataFrame, k: int = 10) -> DataFrame:
+    """The top states by mean payment, from :func:`ticket_sums`."""
+    ranked = sums.select(
         "customer_state",
         mean_cents("_cents", "_n").alias("avg_ticket"),
         "total_orders",
@@ -106,7 +110,7 @@ def delivered_ticket_by_state(t: TrustedTables, status: str = "delivered", k: in
     The mean is over payment rows, not orders: an order paid 80 + 20 contributes 80 and 20.
     Status matches exactly ('Delivered' and 'delivered ' do not). NULL state is a group.
     """
-    return ticket_by_state_core(t, status, k)
+    return ticket_ranking(ticket_sums(t, status), k)
 
 
 def negative_review_rate_by_category(
@@ -118,6 +122,13 @@ def negative_review_rate_by_category(
     A NULL score counts in the total only. Categories with fewer than ``min_reviews`` rows are
     dropped; the top k rates are kept.
 
+    """
+    return negative_review_ranking(negative_review_sums(t, max_score), min_reviews, k)
+
+
+def negative_review_sums(t: TrustedTables, max_score: int = 2) -> DataFrame:
+    """Review x item rows per category, and those scoring ``<= max_score``.
+
     Reviews are reduced to counts per order, items pick those counts up in the order join,
     and the counts are summed per product before the product catalog is joined, so the
     catalog join sees one row per product and a hot product is combined map-side.
@@ -132,13 +143,16 @@ def negative_review_rate_by_category(
         .groupBy("product_id")
         .agg(F.sum("n_reviews").alias("_t"), F.sum("n_negative").alias("_neg"))
     )
-    agg = (
+    return (
         per_product.join(product_categories(t), "product_id")
         .groupBy("category")
         .agg(F.sum("_t").alias("total_reviews"), F.sum("_neg").alias("negative_reviews"))
-        .filter(F.col("total_reviews") >= min_reviews)
     )
-    ranked = agg.select(
+
+
+def negative_review_ranking(sums: DataFrame, min_reviews: int = 30, k: int = 15) -> DataFrame:
+    """The top categories by negative share, from :func:`negative_review_sums`."""
+    ranked = sums.filter(F.col("total_reviews") >= min_reviews).select(
         "category",
         "total_reviews",
         "negative_reviews",
@@ -187,10 +201,15 @@ def review_score_by_delivery_bucket(t: TrustedTables, buckets=DELIVERY_BUCKETS)
     ``total_orders`` counts joined review rows (not distinct orders); orders without reviews
     drop out.
     """
+    return bucket_scores(bucket_sums(t, buckets))
+
+
+def bucket_sums(t: TrustedTables, buckets=DELIVERY_BUCKETS) -> DataFrame:
+    """Review rows, scores and the range of days per delivery-time bucket."""
     joined = orders_with_delivery_days(t).select("order_id", "delivery_days").join(
         _reviews_per_order(t), "order_id"
     )
-    agg = (
+    return (
         joined.withColumn("delivery_bucket", delivery_bucket(F.col("delivery_days"), buckets))
         .groupBy("delivery_bucket")
         .agg(
@@ -201,7 +220,11 @@ def review_score_by_delivery_bucket(t: TrustedTables, buckets=DELIVERY_BUCKETS)
             F.max("delivery_days").alias("max_days"),
         )
     )
-    return agg.select(
+
+
+def bucket_scores(sums: DataFrame) -> DataFrame:
+    """Mean scores in order of the buckets, from :func:`bucket_sums`."""
+    return sums.select(
         "delivery_bucket",
         "total_orders",
         round_ratio("_s", "_n", 3).alias("avg_review_score"),
@@ -212,7 +235,12 @@ def review_score_by_delivery_bucket(t: TrustedTables, buckets=DELIVERY_BUCKETS)
 
 def seller_scores(t: TrustedTables, status: str = "delivered", min_orders: int = 50) -> DataFrame:
     """Per seller with at least ``min_orders`` orders of the exact status: revenue, distinct
-    orders and mean review score over item x review rows (unranked).
+    orders and mean review score over item x review rows (unranked)."""
+    return named_sellers(seller_sums(t, status), t, min_orders)
+
+
+def seller_sums(t: TrustedTables, status: str = "delivered") -> DataFrame:
+    """Revenue, distinct orders and review scores per seller over orders of the exact status.
 
     Rows are order row x item x review x seller (all inner): an order without a review adds
     nothing, one with two reviews counts each item twice, a repeated order row counts again.
@@ -229,7 +257,7 @@ def seller_scores(t: TrustedTables, status: str = "delivered", min_orders: int =
         (F.col("n_order_rows") * F.col("score_n")).alias("w_score_n"),
     )
     items = t.order_items.select("order_id", "seller_id", cents("price").alias("price_cents"))
-    agg = (
+    return (
         items.join(per_order, "order_id")
         .groupBy("seller_id")
         .agg(
@@ -238,10 +266,14 @@ def seller_scores(t: TrustedTables, status: str = "delivered", min_orders: int =
             F.sum("w_score_sum").alias("_s"),
             F.sum("w_score_n").alias("_n"),
         )
-        .filter(F.col("total_orders") >= min_orders)
     )
+
+
+def named_sellers(sums: DataFrame, t: TrustedTables, min_orders: int = 50) -> DataFrame:
+    """Sellers with enough orders and their places, from :func:`seller_sums`."""
+    agg = sums.filter(F.col("total_orders") >= min_orders)
     sellers = t.sellers.select("seller_id", "seller_city", "seller_state")
-    ranked = agg.join(sellers, "seller_id").select(
+    return agg.join(sellers, "seller_id").select(
         "seller_id",
         "seller_city",
         "seller_state",
@@ -249,7 +281,6 @@ def seller_scores(t: TrustedTables, status: str = "delivered", min_orders: int =
         "total_orders",
         round_ratio("_s", "_n", 3).alias("avg_review_score"),
     )
-    return ranked
 
 
 def top_sellers_by_revenue(
@@ -355,7 +386,7 @@ def best_selling_categories(t: TrustedTables, k: int = 10) -> DataFrame:
 
 def ticket_by_state(t: TrustedTables, k: int = 10) -> DataFrame:
     """Top-k customer states by mean payment row over orders of any status."""
-    return ticket_by_state_core(t, None, k).select(
+    return ticket_ranking(ticket_sums(t, None), k).select(
         F.col("customer_state").alias("estado"),
         F.col("avg_ticket").alias("ticket_promedio"),
         F.col("total_orders").alias("total_ordenes"),
