@@ -142,94 +142,83 @@ def negative_review_classifier(t: TrustedTables, model_path: str | None = None)
     )
 
 
-def delivery_features(t: TrustedTables) -> DataFrame:
-    """One row per order with buyer and seller location, category, weight, month and
-    (for delivered orders) the calendar delivery days."""
+def delivery_features(t: TrustedTables, parcels: DataFrame) -> DataFrame:
+    """``parcels`` with what delivery time depends on: states, distance, category, weight and month.
+
+    ``parcels`` has ``seller_id``, ``category``, ``weight_g``, ``c_zip``, ``customer_state`` and
+    ``purchased_at``.
+    """
     loc = geolocation_zip_centroids(t).select("zip_prefix", "lat", "lng")
-    orders = current_rows(t.shop_orders).filter(F.col("order_purchase_timestamp").isNotNull()).select(
-        "order_id",
-        "customer_id",
-        F.month("order_purchase_timestamp").cast("double").alias("purchase_month"),
-        F.when(
-            calendar_days("order_purchase_timestamp", "order_delivered_customer_date") >= 0,
-            calendar_days("order_purchase_timestamp", "order_delivered_customer_date"),
-        )
-        .cast("double")
-        .alias("delivery_days"),
+    sellers = t.sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("s_zip"))
+    c_loc = loc.select(F.col("zip_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    s_loc = loc.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    distance = great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng"))
+    known = {c: F.coalesce(c, F.lit("unknown")) for c in ("customer_state", "seller_state", "category")}
+    return (
+        parcels.join(sellers, "seller_id", "left")
+        .join(c_loc, "c_zip", "left")
+        .join(s_loc, "s_zip", "left")
+        .withColumns({"distance_km": distance, "purchase_month": F.month("purchased_at").cast("string"), **known})
+        .drop("c_lat", "c_lng", "s_lat", "s_lng", "c_zip", "s_zip", "purchased_at", "seller_id")
     )
-    customers = t.customers.dropDuplicates(["customer_id"]).select(
-        "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("c_zip")
+
+
+def past_parcels(t: TrustedTables) -> DataFrame:
+    """Parcels of earlier years, each once, with their days to delivery and a held-out flag."""
+    products = t.products.select("product_id", F.col("product_weight_g").cast("double").alias("weight_g"))
+    parcels = t.past_deliveries.distinct().select(
+        "delivery_id", "seller_id", "product_id", "customer_state", F.col("customer_zip_code_prefix").alias("c_zip"),
+        F.col("purchase_timestamp").alias("purchased_at"),
+        calendar_days("purchase_timestamp", "delivered_timestamp").cast("double").alias("delivery_days"),
+        _holdout("delivery_id"),
     )
-    seller_of_order = (
+    described = parcels.join(products, "product_id", "left").join(product_categories(t), "product_id", "left")
+    return delivery_features(t, described.drop("product_id"))
+
+
+def new_orders(t: TrustedTables) -> DataFrame:
+    """Orders with a purchase time as parcels of their main seller."""
+    main_seller = (
         t.order_items.groupBy("order_id", "seller_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("order_id")
         .agg(F.min_by("seller_id", F.struct((-F.col("n")).alias("a"), "seller_id")).alias("seller_id"))
     )
-    sellers = t.sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("s_zip"))
-    c_loc = loc.select(F.col("zip_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    s_loc = loc.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    rows = (
-        orders.join(customers, "customer_id", "left")
-        .join(seller_of_order, "order_id", "left")
-        .join(sellers, "seller_id", "left")
-        .join(c_loc, "c_zip", "left")
-        .join(s_loc, "s_zip", "left")
-        .join(_main_category(t).select("order_id", "category", "weight_g"), "order_id", "left")
+    customers = t.customers.dropDuplicates(["customer_id"]).select(
+        "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("c_zip")
     )
-    return rows.select(
-        "order_id",
-        F.coalesce("customer_state", F.lit("unknown")).alias("customer_state"),
-        F.coalesce("seller_state", F.lit("unknown")).alias("seller_state"),
-        F.coalesce("category", F.lit("unknown")).alias("category"),
-        great_circle_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"),
-        "weight_g",
-        "purchase_month",
-        "delivery_days",
-        _holdout(),
+    orders = (
+        current_rows(t.shop_orders)
+        .filter(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("purchased_at"))
+        .join(customers, "customer_id", "left")
+        .join(main_seller, "order_id", "left")
+        .join(_main_category(t).select("order_id", "category", "weight_g"), "order_id", "left")
     )
+    return delivery_features(t, orders.drop("customer_id"))
 
 
-def delivery_days_forecast(
-    t: TrustedTables, reg_param: float = 0.1, model_path: str | None = None
-) -> DataFrame:
-    """Ridge regression of calendar delivery days on buyer and seller state, category
-    (one-hot), distance, weight and purchase month; predicts every order.
-
-    A regularised linear model is used because it does not chase noise: on held-out orders
-    it stays at least as good as the mean, where deeper tree ensembles overfit. Returns
-    order_id, predicted_days, delivery_days (NULL when not delivered) and in_holdout.
-    """
-    data = _stored(delivery_features(t))
+def fit_delivery_days(parcels: DataFrame, reg_param: float = 0.01, model_path: str | None = None) -> PipelineModel:
+    """Ridge regression of days to delivery, from delivered parcels that are not held out."""
+    kinds, numbers = ["customer_state", "seller_state", "category", "purchase_month"], ["distance_km", "weight_g"]
     pipeline = Pipeline(
         stages=[
-            Imputer(
-                inputCols=["distance_km", "weight_g"],
-                outputCols=["distance_km_f", "weight_g_f"],
-                strategy="median",
-            ),
-            StringIndexer(
-                inputCols=["customer_state", "seller_state", "category"],
-                outputCols=["c_ix", "s_ix", "cat_ix"],
-                handleInvalid="keep",
-            ),
-            OneHotEncoder(
-                inputCols=["c_ix", "s_ix", "cat_ix"],
-                outputCols=["c_vec", "s_vec", "cat_vec"],
-                handleInvalid="keep",
-            ),
-            VectorAssembler(
-                inputCols=["c_vec", "s_vec", "cat_vec", "distance_km_f", "weight_g_f", "purchase_month"],
-                outputCol="features",
-            ),
+            Imputer(inputCols=numbers, outputCols=[f"{c}_f" for c in numbers], strategy="median"),
+            StringIndexer(inputCols=kinds, outputCols=[f"{c}_ix" for c in kinds], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_ix" for c in kinds], outputCols=[f"{c}_vec" for c in kinds], handleInvalid="keep"),
+            VectorAssembler(inputCols=[f"{c}_vec" for c in kinds] + [f"{c}_f" for c in numbers], outputCol="features"),
             LinearRegression(labelCol="delivery_days", featuresCol="features", regParam=reg_param),
         ]
     )
-    train = data.filter(F.col("delivery_days").isNotNull() & ~F.col("in_holdout"))
-    model = fit_and_persist(pipeline, train, model_path, "delivery_days_forecast")
-    return model.transform(data).select(
-        "order_id", F.col("prediction").alias("predicted_days"), "delivery_days", "in_holdout"
-    )
+    train = parcels.filter("delivery_days >= 0 AND NOT in_holdout")
+    return fit_and_persist(pipeline, train, model_path, "delivery_days_forecast")
+
+
+def delivery_days_forecast(t: TrustedTables, model_path: str | None = None) -> DataFrame:
+    """Expected days to delivery of every order, ``order_id, predicted_days``, learnt from earlier years' parcels."""
+    model = fit_delivery_days(_stored(past_parcels(t)), model_path=model_path)
+    scored = model.transform(_stored(new_orders(t)))
+    return scored.select("order_id", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
 
 
 def zip_order_weights(t: TrustedTables) -> DataFrame:

@@ -181,6 +181,19 @@ TABLES: tuple[TableSpec, ...] = (
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in TABLES}
 
+# Parcels of earlier years: what models learn delivery times from. Not part of the lake.
+PAST_DELIVERIES = TableSpec(
+    name="past_deliveries",
+    zone="",
+    keys=("delivery_id",),
+    date_columns=(),
+    schema=_schema(
+        "delivery_id string, seller_id string, product_id string, customer_zip_code_prefix string,"
+        "customer_state string, purchase_timestamp timestamp_ntz, delivered_timestamp timestamp_ntz"
+    ),
+    identity=("delivery_id",),
+)
+
 # Raw-zone names, in the order they are reported.
 ZONES = ("rds", "ec2", "url")
 
@@ -198,6 +211,6 @@ DATABASE_TABLES = {
 
 def spec(name: str) -> TableSpec:
     try:
-        return SPECS[name]
+        return PAST_DELIVERIES if name == PAST_DELIVERIES.name else SPECS[name]
     except KeyError:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SPECS)}") from None

@@ -27,17 +27,22 @@ def test_classifier_beats_chance_on_holdout(spark, folder):
     assert min(p) >= 0.0 and max(p) <= 1.0
 
 
-def test_forecast_no_worse_than_mean_on_holdout(spark, folder):
-    pred = M.run_delivery_days_forecast(spark, folder).cache()
-    base = pred.filter("NOT in_holdout AND delivery_days IS NOT NULL").agg(F.avg("delivery_days")).first()[0]
-    held = pred.filter("in_holdout AND delivery_days IS NOT NULL")
-    model_rmse, base_rmse = held.agg(
-        F.sqrt(F.avg((F.col("predicted_days") - F.col("delivery_days")) ** 2)),
-        F.sqrt(F.avg((F.lit(base) - F.col("delivery_days")) ** 2)),
-    ).first()
-    assert held.count() > 1000
-    assert model_rmse <= base_rmse * 1.01
-    assert pred.filter(F.col("predicted_days").isNull()).count() == 0
+def test_forecast_clearly_beats_the_mean_on_held_out_parcels(spark, folder):
+    t = TrustedTables.from_raw(spark, folder)
+    parcels = M.past_parcels(t).cache()
+    assert parcels.count() == t.past_deliveries.select("delivery_id").distinct().count()
+    mean = parcels.filter("NOT in_holdout").agg(F.avg("delivery_days")).first()[0]
+    held = M.fit_delivery_days(parcels).transform(parcels.filter("in_holdout AND delivery_days IS NOT NULL"))
+    off = lambda guess: F.avg(F.abs(guess - F.col("delivery_days")))
+    model_error, mean_error = held.agg(off(F.col("prediction")), off(F.lit(mean))).first()
+    assert held.count() > 1000 and model_error < 0.8 * mean_error
+
+
+def test_every_dated_order_gets_a_forecast(spark, folder):
+    forecast = M.run_delivery_days_forecast(spark, folder).cache()
+    orders = TrustedTables.from_raw(spark, folder).shop_orders.filter("order_purchase_timestamp IS NOT NULL").select("order_id").distinct()
+    assert forecast.count() == forecast.select("order_id").distinct().count() >= orders.count() - 5
+    assert forecast.filter("predicted_days IS NULL OR predicted_days < 0").count() == 0
 
 
 def test_zones_assign_each_zip_to_nearest_weighted_centre(spark, folder):
