@@ -6,6 +6,7 @@ Layout under a lake root::
     raw/<zone>/<table>/      header CSV, one file per write task
     trusted/<table>/         Snappy Parquet, fully replaced by each cleaning run
     refined/<folder>/        Snappy Parquet, one folder per published report
+    quarantine/<table>/      raw rows that cleaning can't use in full
     <zone>/_tables.json      which tables the zone holds after its latest runs
 
 Every write counts its rows with ``DataFrame.observe`` during the write itself, so each table
@@ -68,6 +69,10 @@ class LakePaths:
     def refined(self) -> str:
         return f"{self.root}/refined"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     def raw_table(self, s: TableSpec) -> str:
         return f"{self.raw}/{s.zone}/{s.name}"
 
