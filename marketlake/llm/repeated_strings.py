@@ -1,8 +1,8 @@
 """Remove byte strings that the corpus has seen before.
 
 Every string of 100 bytes is named after its smallest 40-byte gram, so equal strings bear equal
-names wherever they stand. Neighbouring strings with one name form a piece. Equal pieces are
-counted together; where one name has different pieces, their texts are put in suffix order,
+names wherever they stand. Neighbouring strings with one name form a piece. Names are counted
+first, and only pieces whose name repeats go on. Equal pieces are counted together; where one name has different pieces, their texts are put in suffix order,
 in bounded bins, and strings that meet there are equal. Names with more pieces than a bin
 holds are settled by a second comparison of what each bin has left. All but the first
 occurrence of each string are removed.
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.staging import ROW_KEY, RunFolder, early_filter, read_table, with_row_key
+from marketlake.llm.staging import ROW_KEY, RunFolder, brief_shuffles, early_filter, read_table, with_row_key
 from marketlake.llm.suffix_order import suffix_array
 
 STRING, GRAM = 100, 40
@@ -57,6 +57,12 @@ def pieces(text: bytes, string: int = STRING) -> tuple[np.ndarray, np.ndarray, n
     return names[best[first]].view(np.int64), first, np.append(edges, starts) - 1
 
 
+def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [pieces((value.as_py() or "").encode("utf-8", "surrogatepass"))[0] for value in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["name"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, size = [], 0
@@ -123,31 +129,38 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept``: what each document keeps, as UTF-8 bytes.
-
-    A byte goes if a 100-byte string that covers it also starts earlier: in a document with a
-    smaller id, or earlier in its own. Strings do not cross documents and are judged on the
-    whole input. Texts under 100 bytes, empty and NULL ones lose nothing. A NULL id counts as
-    the smallest; rows that repeat both id and text count as one and give equal rows.
-    """
-    folder = RunFolder(docs.sparkSession, "repeated-strings")
-    texts = with_row_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
+def _repeated_ranges(texts: DataFrame) -> DataFrame:
+    """Per document key, the ranges of bytes to remove; tables are dropped once they are used."""
+    spark = texts.sparkSession
+    folder = RunFolder(spark, "repeated-strings")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     keys = f"doc_id {id_type}, {ROW_KEY[0]} long, {ROW_KEY[1]} long"
+    names = texts.select("text").mapInArrow(_name, "name long").groupBy("name").agg(F.count("*").alias("total"))
+    names = folder.write(names.where("total > 1").select("name"), "names")
     cells = texts.mapInArrow(_cut, f"{keys}, name long, piece long, first long, last long")
+    cells = folder.write(cells.join(names, "name"), "cells")
+    folder.drop("names")
 
     own = F.struct("doc_id", *ROW_KEY, "first", "last")
     kinds = folder.write(cells.groupBy("name", "piece").agg(F.min(own).alias("own"), F.count("*").alias("n")), "pieces")
-    names = folder.write(
-        kinds.groupBy("name").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1"), "names"
+
+    # Later copies of a whole piece go as a whole.
+    copied = kinds.where("n > 1").select("name", "piece", F.struct(*(F.col(f"own.{c}") for c in (*ROW_KEY, "first"))).alias("own"))
+    whole = folder.write(
+        cells.join(copied, ["name", "piece"])
+        .where(F.struct(*ROW_KEY, "first") != F.col("own"))
+        .select(*ROW_KEY, F.struct(F.col("first").alias("a"), (F.col("last") + STRING).alias("b")).alias("range")),
+        "whole",
     )
+    folder.drop("cells")
 
     # Names with several kinds of pieces: fetch one text of each kind and compare.
-    wanted = folder.write(kinds.join(names.where("kinds > 1"), "name").select("name", "piece", "kinds", "own.*"), "wanted")
+    several = kinds.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = kinds.join(several, "name").select("name", "piece", "kinds", "own.*")
     asked = wanted.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("name", "piece", "kinds", "first", "last")).alias("asked"))
     asked = folder.write(asked, "asked")
-    with early_filter(docs.sparkSession):
+    folder.drop("pieces")
+    with early_filter(spark):
         sources = texts.join(asked.where("size(asked) > 0"), ROW_KEY).dropDuplicates(ROW_KEY)
         one = sources.select("doc_id", *ROW_KEY, F.col("text").cast("binary").alias("data"), F.explode("asked").alias("p"))
         contents = folder.write(
@@ -158,6 +171,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             ),
             "contents",
         )
+    folder.drop("asked")
     bins = -(-contents.count() // BIN_PIECES) or 1
     wide = F.col("kinds") > BIN_PIECES
     shelf = F.when(wide, F.pmod(F.xxhash64("piece"), F.ceil(F.col("kinds") / BIN_PIECES)))
@@ -171,6 +185,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         ),
         "strings",
     )
+    folder.drop("contents")
     # A wide name's bins each still have one of every string; the first of those stays.
     left = strings.where("string IS NOT NULL").withColumn("own", F.struct("known", "doc_id", *ROW_KEY, "start"))
     earliest = folder.write(left.groupBy("string").agg(F.min("own").alias("earliest")), "earliest")
@@ -178,19 +193,24 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     single = strings.where("string IS NULL").unionByName(later.select(strings.columns)).select(
         *ROW_KEY, F.struct(F.col("start").alias("a"), F.col("end").alias("b")).alias("range")
     )
-
-    # Later copies of a whole piece go as a whole.
-    copied = folder.write(
-        kinds.where("n > 1").select("name", "piece", F.col("n").alias("copies"), F.struct(*(F.col(f"own.{c}") for c in (*ROW_KEY, "first"))).alias("own")), "copied"
-    )
-    with early_filter(docs.sparkSession):
-        whole = folder.write(
-            cells.join(copied.where("copies > 1"), ["name", "piece"])
-            .where(F.struct(*ROW_KEY, "first") != F.col("own"))
-            .select(*ROW_KEY, F.struct(F.col("first").alias("a"), (F.col("last") + STRING).alias("b")).alias("range")),
-            "whole",
-        )
     ranges = folder.write(whole.unionByName(single).groupBy(*ROW_KEY).agg(F.collect_set("range").alias("ranges")), "ranges")
+    for used in ("whole", "strings", "earliest"):
+        folder.drop(used)
+    return ranges
+
+
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept``: what each document keeps, as UTF-8 bytes.
+
+    A byte goes if a 100-byte string that covers it also starts earlier: in a document with a
+    smaller id, or earlier in its own. Strings do not cross documents and are judged on the
+    whole input. Texts under 100 bytes, empty and NULL ones lose nothing. A NULL id counts as
+    the smallest; rows that repeat both id and text count as one and give equal rows.
+    """
+    texts = with_row_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
+    with brief_shuffles(docs.sparkSession):
+        ranges = _repeated_ranges(texts)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     return (
         texts.join(ranges, ROW_KEY, "left")
         .select("doc_id", "text", "ranges")

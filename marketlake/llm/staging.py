@@ -42,18 +42,27 @@ class RunFolder:
 
 
 @contextmanager
-def early_filter(spark: SparkSession):
-    """Let Spark filter a join's large side by a Bloom filter of the other side before the shuffle."""
-    prefix = "spark.sql.optimizer.runtime.bloomFilter."
-    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
-    before = {name: spark.conf.get(prefix + name, None) for name in wanted}
+def _settings(spark: SparkSession, wanted: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
         for name, value in wanted.items():
-            spark.conf.set(prefix + name, value)
+            spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(prefix + name) if value is None else spark.conf.set(prefix + name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def early_filter(spark: SparkSession):
+    """Let Spark filter a join's large side by a Bloom filter of the other side before the shuffle."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
+    return _settings(spark, {prefix + name: value for name, value in wanted.items()})
+
+
+def brief_shuffles(spark: SparkSession):
+    """Let Spark delete each query's shuffle files when the query ends, for jobs that stage many tables."""
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Suffix arrays by grouping suffixes under their Lyndon prefix, without renaming or recursion."""
+"""Suffix arrays by grouping suffixes under their Lyndon prefix, in linear time without recursion."""
 
 from __future__ import annotations
 
@@ -6,33 +6,57 @@ from __future__ import annotations
 def suffix_array(text: bytes) -> list[int]:
     """Start positions of all suffixes of ``text`` in lexicographic order.
 
-    A suffix's Lyndon prefix ends where the next smaller suffix begins. Suffixes with one Lyndon
-    prefix form a group, groups are ordered by that prefix, and within a group suffixes are
-    ordered as the suffixes that follow the prefix. Walking the finished part of the order, each
-    suffix therefore places those that end at it, found along previous-smaller pointers.
+    Suffixes begin in one group per letter. Groups are finished from the greatest down. For each
+    suffix of a group, pointers lead to the nearest earlier suffix of a smaller group; that one's
+    prefix now reaches over the finished ones that follow it, so it moves to a new group just
+    above its old one, the higher the more it reached over. In the end a group holds the suffixes
+    with one Lyndon prefix. Within a group they are ordered as what follows the prefix: walking
+    the finished part of the order, each suffix places those whose prefix ends at it.
     """
-    n = len(text)
-    length, smaller = [1] * n, [-1] * n
-    for i in range(n - 1, -1, -1):
-        j = i + 1
-        while j < n and text[i:j] < text[j : j + length[j]]:
-            smaller[j] = i
-            j += length[j]
-        length[i] = j - i
-    prefixes = [text[i : i + length[i]] for i in range(n)]
-    sizes: dict[bytes, int] = {}
-    for prefix in prefixes:
-        sizes[prefix] = sizes.get(prefix, 0) + 1
-    free, begin = {}, 0
-    for prefix in sorted(sizes):
-        free[prefix] = begin
-        begin += sizes[prefix]
+    n, letters = len(text), sorted(set(text))
+    group = list(map({letter: g for g, letter in enumerate(letters)}.get, text))
+    members: list[list[int]] = [[] for _ in letters]
+    for i, g in enumerate(group):
+        members[g].append(i)
+    width = [1] * len(letters)
+    below, above = list(range(-1, len(letters) - 1)), list(range(1, len(letters) + 1))
+    smaller, finished = [-1] * n, bytearray(n)
+    free, begin, current = {}, n, len(letters) - 1
+    while current >= 0:
+        # A suffix that has moved on is still listed in its old group.
+        own = [i for i in members[current] if group[i] == current]
+        members[current] = []
+        begin -= len(own)
+        free[current] = begin
+        reached: dict[int, int] = {}
+        for i in own:
+            j = i - 1
+            while j >= 0 and finished[j]:
+                j = smaller[j]
+            smaller[i], finished[i] = j, 1
+            if j >= 0:
+                reached[j] = reached.get(j, 0) + 1
+        moves: dict[int, dict[int, list[int]]] = {}
+        for j, times in reached.items():
+            moves.setdefault(group[j], {}).setdefault(times, []).append(j)
+        for old, by_times in moves.items():
+            for times in sorted(by_times, reverse=True):
+                new, upper = len(members), above[old]
+                members.append(by_times[times])
+                width.append(width[old] + times * width[current])
+                below.append(old)
+                above.append(upper)
+                below[upper] = above[old] = new
+                for j in by_times[times]:
+                    group[j] = new
+        current = below[current]
+
     order = [0] * n
     for rank in range(-1, n):
         end = order[rank] if rank >= 0 else n
         j = end - 1
-        while j >= 0 and j + length[j] == end:
-            order[free[prefixes[j]]] = j
-            free[prefixes[j]] += 1
+        while j >= 0 and j + width[group[j]] == end:
+            order[free[group[j]]] = j
+            free[group[j]] += 1
             j = smaller[j]
     return order

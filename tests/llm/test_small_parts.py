@@ -18,6 +18,7 @@ def test_suffix_order_equals_sorted_suffixes():
             text = bytes(draw.choice(letters) for _ in range(size))
             order = suffix_array(text)
             assert order == sorted(range(size), key=lambda i: text[i:])
+    assert suffix_array(b"a" * 100_000) == list(range(99_999, -1, -1))
 
 
 def test_sketches_merge_by_maximum_and_agree_as_often_as_sets_are_similar():
