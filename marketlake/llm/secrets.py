@@ -1,9 +1,13 @@
 """Find secrets in documents, with a random forest that weeds out false positives.
 
 Every long unbroken run of key characters is a candidate, and so is any value that the text names
-a token, key or password; most long runs are words, addresses or numbers. The forest looks at a candidate's length, its character transitions, how much of it
-the document's own words cover, where the document comes from, and the words around it. It is
-trained on findings that are labelled already.
+a token, key or password; most long runs are words, addresses or numbers. The forest looks at a
+candidate's length, its character transitions, how much of it the document's own words cover,
+where the document comes from, and the words around it.
+
+It is trained on findings known to be secrets. The other candidates are not taken for harmless,
+as secrets that nobody has labelled are among them: the forest learns how likely a candidate is
+to be labelled, and what known secrets get on average is the mark that others are held against.
 """
 
 from __future__ import annotations
@@ -22,13 +26,17 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.staging import RunFolder, read_table
 
-#: Shortest candidate that nothing names, and a bound on the findings the forest is trained on.
-SHORTEST, TRAINING_FINDINGS = 16, 50_000
+#: Shortest candidate that nothing names.
+SHORTEST = 16
+#: Bound on the known secrets, and on the other candidates, that a forest is trained on.
+TRAINING_FINDINGS = 25_000
+#: Known secrets and others that each half of the findings needs to be judged by the other half.
+FEWEST = 5
 PATH_CELLS = 16
 
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/=_\-.@]{{{SHORTEST},}}")
 _NAME = r"(?<![^\W_])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
-_ASSIGNED = re.compile(rf"(?i){_NAME}\W{{0,4}}$")
+_ASSIGNED = re.compile(rf"(?i)[\w-]*{_NAME}\W{{0,4}}$")
 #: A name and "=" that a candidate starts with; "=" at the end of a candidate is padding.
 _LEADING_NAME = re.compile(r"[^=]+=(?=[^=])")
 #: A named value: in quotes, right after "=", or up to the end of the line.
@@ -60,12 +68,15 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
 
 
 def candidate_features(candidate: str, words: set[str], path: str | None, before: str, after: str) -> list[float]:
-    """What the forest sees of a candidate; ``words`` are the document's other words."""
+    """What the forest sees of a candidate; ``words`` are the document's other words.
+
+    A name such as "token" right before the candidate is left out, and so are quotes and "=".
+    """
     n = len(candidate)
     kinds = [_kind(c) for c in candidate]
     moves = Counter(zip(kinds, kinds[1:]))
     parts = [w.lower() for w in _WORD.findall(candidate)]
-    near = _WORD.findall(before)[-2:] + _WORD.findall(after)[:2]
+    near = _WORD.findall(_ASSIGNED.sub("", before))[-2:] + _WORD.findall(after)[:2]
     cells = [0.0] * PATH_CELLS
     cells[zlib.crc32((path or "").encode("utf-8", "replace")) % PATH_CELLS] = 1.0
     return [
@@ -74,8 +85,6 @@ def candidate_features(candidate: str, words: set[str], path: str | None, before
         *(moves[a, b] / max(1, n - 1) for a in range(4) for b in range(4)),
         sum(len(w) for w in parts if len(w) > 1 and w in words) / n,
         float(max(map(len, parts), default=0)) / n,
-        float(before[-1:] in "\"'" and after[:1] in "\"'" and bool(before)),
-        float("=" in before[-4:] or ":" in before[-4:]),
         sum(map(len, near)) / max(1, len(near)),
         *cells,
     ]
@@ -111,25 +120,48 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def find_secrets(candidates: DataFrame, findings: DataFrame) -> DataFrame:
-    """``doc_id, start, candidate, score`` of the candidates the forest takes for secrets.
-
-    ``findings(features, secret)`` are labelled candidates, of which at most
-    ``TRAINING_FINDINGS`` are used, taken by hash. Documents without candidates have no row, so
-    have NULL and empty texts. With findings of one kind only, that kind is the answer for all.
+    """``doc_id, start, candidate, score`` of the candidates that look like known secrets.
+
+    ``findings(features, secret)`` are candidates with ``secret`` true where they are known to be
+    secrets; false and NULL both mean that nobody has said so. ``score`` is the chance of being
+    labelled over the mean chance of known secrets, at most 1; candidates from 0.5 on are
+    returned. Findings are split in halves by hash, and each half is judged by the forest trained
+    on the other, so that no candidate is held to its own label; with fewer than ``FEWEST`` of a
+    kind in a half, one forest judges all. Documents without candidates have no row, so have NULL
+    and empty texts; repeated rows are judged alike, and a text's length does not matter. With
+    findings of one kind only, that kind is the answer for all.
     """
-    known = findings.where("secret IS NOT NULL").select(array_to_vector("features").alias("seen"), F.col("secret").cast("double").alias("label"), "features")
-    total, true = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    half = F.pmod(F.xxhash64("features"), F.lit(2)).cast("int")
+    known = findings.select("features", F.coalesce(F.col("secret"), F.lit(False)).cast("double").alias("label"), half.alias("half"))
+    sizes = {(r.half, r.label): r["count"] for r in known.groupBy("half", "label").count().collect()}
+    true, other = (sum(n for (_, label), n in sizes.items() if label == kind) for kind in (1.0, 0.0))
     columns = ["doc_id", "start", "candidate"]
-    if true in (0, total):
+    if not (true and other):
         return candidates.where(F.lit(bool(true))).select(*columns, F.lit(1.0).alias("score"))
-    sampled = F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < F.lit(int(1e6 * min(1, TRAINING_FINDINGS / total)))
-    forest = RandomForestClassifier(featuresCol="seen", labelCol="label", numTrees=40, maxDepth=8, seed=7).fit(known.where(sampled))
-    scored = forest.transform(candidates.withColumn("seen", array_to_vector("features")))
-    return scored.withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5").select(*columns, "score")
+    taken, taken_others = min(1.0, TRAINING_FINDINGS / true), min(1.0, TRAINING_FINDINGS / other)
+    luck = F.pmod(F.xxhash64("features", F.lit("training")), F.lit(1_000_000)) / 1e6
+    sample = known.where(luck < F.when(F.col("label") == 1, taken).otherwise(taken_others)).withColumn("seen", array_to_vector("features"))
+    split = all(sizes.get((h, label), 0) >= FEWEST for h in (0, 1) for label in (0.0, 1.0))
+    grower = RandomForestClassifier(featuresCol="seen", labelCol="label", numTrees=40, maxDepth=8, seed=7)
+    forests = [grower.fit(sample.where(F.col("half") != h) if split else sample) for h in ((0, 1) if split else (None,))]
+
+    def chances(rows: DataFrame) -> DataFrame:
+        """``rows`` with the chance of being labelled, freed of the sampling rates."""
+        judged = None
+        for h, forest in enumerate(forests):
+            part = forest.transform((rows.where(half == h) if split else rows).withColumn("seen", array_to_vector("features")))
+            judged = part if judged is None else judged.unionByName(part)
+        said = vector_to_array("probability")[1]
+        return judged.withColumn("chance", said * taken_others / (said * taken_others + (1 - said) * taken))
+
+    long = F.when(F.col("features")[0] >= SHORTEST, F.col("chance"))
+    usual = chances(known.where("label = 1").select("features")).agg(F.coalesce(F.avg(long), F.avg("chance"))).first()[0]
+    score = F.least(F.lit(1.0), F.col("chance") / F.lit(max(usual, 1e-9)))
+    return chances(candidates).withColumn("score", score).where("score >= 0.5").select(*columns, "score")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in ``documents``; candidates that the text itself names as secrets are the labelled findings.
+    """Secrets in ``documents``; candidates that the text itself names as secrets are the known ones.
 
     What names a candidate is hidden from the forest, which so learns the look of secrets and
     also finds those that nothing names.

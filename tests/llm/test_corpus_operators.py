@@ -190,7 +190,7 @@ def test_licences_quality_and_secrets_take_odd_rows(spark, docs, rows, nothing):
     text = spark.createDataFrame([(1, f'token = "{token}"', "a"), (2, None, None), (3, "a.very.long.address@example.com", "b")], "doc_id long, text string, source string")
     candidates = secrets.secret_candidates(text)
     found = secrets.find_secrets(candidates, candidates.withColumn("secret", F.col("assigned"))).collect()
-    assert [r.candidate for r in found] in ([token], [])
+    assert [r.candidate for r in found] == [token]
     assert secrets.secret_candidates(nothing).count() == 0
 
 
