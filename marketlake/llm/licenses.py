@@ -4,7 +4,7 @@ Licence templates are indexed by word: which template holds it, and where. A doc
 words are looked up rarest first, by document frequency over the whole corpus. Each hit
 proposes a place where the template would begin; hits that agree on the place are intersected.
 A place counts if the template's mandatory key phrase stands there word for word; the share of
-the template's rarity weight that lines up is the score.
+the template's rarity weight that lines up, before and after the phrase, is the score.
 """
 
 from __future__ import annotations
@@ -13,41 +13,22 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.license_templates import TEMPLATES, Template
 from marketlake.llm.staging import read_table
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
-@dataclass(frozen=True)
-class Template:
-    """A licence notice: its label, its words, and the phrase it can't do without."""
-
-    label: str
-    text: str
-    key_phrase: str
-    base: bool = False
-
-
-TEMPLATES = (
-    Template("mit", "mit license", "mit license", base=True),
-    Template("apache", "apache license", "apache license", base=True),
-    Template("gpl", "general public license", "general public license", base=True),
-    Template("mit", "released under the mit license", "under the mit license"),
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Template("cc-by", "licensed under cc by 4 0", "under cc by 4 0"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "under cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "under cc by sa"),
-    Template("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms"),
-    Template("mpl-2.0", "mozilla public license version 2 0", "mozilla public license"),
-)
+#: Words that may be missing from a notice or stand in it besides, such as names and numbers of
+#: clauses, before it counts as ended.
+SLACK = 24
+#: Words that must agree for a notice to go on at another distance.
+RESUMING = 3
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -69,6 +50,20 @@ def _document_frequency(vocabulary: frozenset[bytes]):
     return run
 
 
+def _aligned(expected: list[bytes], words: list[bytes], rarity: dict[bytes, float]) -> float:
+    """Rarity weight of the ``expected`` words that stand in ``words`` in order, from its first word on."""
+    total, shift = 0.0, 0
+    for i, word in enumerate(expected):
+        if words[i + shift : i + shift + 1] != [word]:
+            resumed = expected[i : i + RESUMING]
+            places = (s for d in range(1, SLACK + 1) for s in (shift + d, shift - d))
+            shift = next((s for s in places if i + s >= 0 and words[i + s : i + s + len(resumed)] == resumed), shift)
+            if words[i + shift : i + shift + 1] != [word]:
+                continue
+        total += rarity[word]
+    return total
+
+
 class RareWordIndex:
     """Postings of template words, with their rarity."""
 
@@ -80,10 +75,11 @@ class RareWordIndex:
         self.templates = templates
         self.words = [split_words(t.text) for t in templates]
         self.rarity = {w: math.log((total + 1) / (frequency.get(w.decode(), 0) + 0.5)) + 1e-3 for ws in self.words for w in ws}
-        self.keys = []
+        self.keys, self.banned = [], []
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for k, (template, words) in enumerate(zip(templates, self.words)):
             phrase = split_words(template.key_phrase)
+            self.banned.append({w.encode() for w in template.not_after})
             at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
             self.keys.append((at, phrase))
             inside = sorted(range(at, at + len(phrase)), key=lambda i: (-self.rarity[words[i]], i))
@@ -91,7 +87,7 @@ class RareWordIndex:
                 self.postings[words[i]].append((k, i))
 
     def find(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """``(template, place of its key phrase, aligned share)`` for each notice."""
+        """``(template, place of its key phrase, score)`` for each notice."""
         hits: dict[tuple[int, int], int] = defaultdict(int)
         for position, word in enumerate(words):
             for template, i in self.postings.get(word, ()):
@@ -102,11 +98,14 @@ class RareWordIndex:
             start = begin + at
             if n < min(self.PROPOSING, len(phrase)) or start < 0 or words[start : start + len(phrase)] != phrase:
                 continue
+            if start and words[start - 1] in self.banned[template]:
+                continue
             expected = self.words[template]
-            aligned = sum(
-                self.rarity[w] for i, w in enumerate(expected) if 0 <= begin + i < len(words) and words[begin + i] == w
-            )
-            found.append((template, start, aligned / sum(self.rarity[w] for w in expected)))
+            reach = len(expected) + SLACK * 2
+            after = _aligned(expected[at:], words[start : start + reach], self.rarity)
+            before = _aligned(expected[:at][::-1], words[max(0, start - reach) : start][::-1], self.rarity)
+            share = (before + after) / sum(self.rarity[w] for w in expected)
+            found.append((template, start, share * self.templates[template].certainty))
         return found
 
 
@@ -128,7 +127,7 @@ def _scan(templates: tuple[Template, ...], frequency: dict[str, int]):
                         "last_word": max(starts, default=None),
                         "base_labels": ",".join(sorted({label for _, label in base})),
                         "labels": ",".join(sorted({templates[t].label for t, _, _ in found})),
-                        "score": min(1.0, max((share for _, _, share in found), default=0.0)),
+                        "score": min(1.0, max((score for _, _, score in found), default=0.0)),
                     }
                 )
             columns = pa.RecordBatch.from_pylist(rows, schema=RESULT)
@@ -149,8 +148,10 @@ def license_notices(
     """One row per document with the licence notices of its whole text.
 
     ``n_base``, ``first_word`` and ``last_word`` count and place the base phrases, in words from
-    0; ``labels`` adds those of the longer templates. A document without notices, also an empty
-    or NULL one, has empty labels, NULL places and score 0. Repeated rows give equal rows.
+    0; ``labels`` adds those of the longer templates. ``score`` is highest for a complete notice
+    and lower for a part of one or a bare name. A document without notices, also an empty or NULL
+    one, has empty labels, NULL places and score 0. Repeated rows give equal rows, and very long
+    texts are read whole.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     vocabulary = frozenset(w for t in templates for w in split_words(t.text))
