@@ -2,8 +2,8 @@
 
 Words are counted over all training documents. The most frequent ones get numbers that the
 network predicts; any other word is predicted as such and then by its share of those words. The
-network is trained in rounds: each task takes a fixed share of its own documents, starting from
-the same weights, and the results are averaged, so the text it learns from grows with the corpus.
+network learns from every training document once, in rounds: each task takes its documents of the
+round, starting from the same weights as all others, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -21,15 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.recurrent_model import OTHER, WORDS, first_weights, log_likelihoods, train
+from marketlake.llm.recurrent_model import OTHER, WORDS, Learner, first_weights, log_likelihoods
 from marketlake.llm.staging import RunFolder, read_table
 
-#: Each round trains on one of so many shares of the training documents.
-ROUNDS, SHARES = 3, 64
+#: The training documents are dealt over so many rounds.
+ROUNDS = 3
 #: Words with at least this part of all counts are known to every task; there can't be more of them.
 KNOWN_WORDS = 1 << 17
-#: Words a task counts, or documents' words it scores, before it passes them on.
-COUNTED_WORDS, SCORED_WORDS = 500_000, 1_000_000
+#: Words a task counts, or documents' words it learns from or scores, before it goes on to the next.
+COUNTED_WORDS, LEARNED_WORDS, SCORED_WORDS = 500_000, 1_000_000, 1_000_000
 #: Bytes of one text that are split at once.
 SPLIT_BYTES = 1 << 20
 #: Results averaged by one task, and numbers in one row of weights.
@@ -81,20 +81,27 @@ def _numbers(places: np.ndarray) -> np.ndarray:
 
 
 def _train(known, weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, docs = _Places(known.value), []
+    places, docs, waiting, size = _Places(known.value), [], 0, 0
+    learner = Learner(weights.value)
     for batch in batches:
         for text in batch.column("text").cast(pa.binary()):
             parts = [np.fromiter(map(places.__getitem__, words), np.int64, len(words)) for words in words_of(text.as_py())]
             docs.append(_numbers(np.concatenate(parts)))
+            waiting += len(docs[-1])
+            if waiting >= LEARNED_WORDS:
+                learner.learn(docs)
+                docs, waiting, size = [], 0, size + waiting
     if docs:
-        trained = train(weights.value, docs)
-        flat = np.concatenate([v.ravel() for v in trained.values()])
+        learner.learn(docs)
+        size += waiting
+    if size:
+        flat = np.concatenate([v.ravel() for v in learner.weights.values()])
         rows = [flat[at : at + ROW_WEIGHTS] for at in range(0, len(flat), ROW_WEIGHTS)]
-        task, size = TaskContext.get().partitionId(), float(sum(map(len, docs)))
+        task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([task] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()),
-                pa.array([size] * len(rows)), pa.array(rows, pa.list_(pa.float32())),
+                pa.array([float(size)] * len(rows)), pa.array(rows, pa.list_(pa.float32())),
             ],
             names=["task", "part", "size", "weights"],
         )
@@ -119,6 +126,7 @@ def _trained(docs: DataFrame, known, weights: dict, round_: int, folder: RunFold
         if tasks == 1:
             break
     rows = results.orderBy("part").collect()
+    folder.drop(f"round_{round_}")
     if not rows:
         return weights
     flat = np.concatenate([np.array(r["weights"], np.float32) for r in rows])
@@ -188,7 +196,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     predicted = numbers[:WORDS]
     weights = first_weights(predicted, total - predicted.sum())
     for round_ in range(ROUNDS):
-        share = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SHARES)) == round_
+        share = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(ROUNDS)) == round_
         weights = _trained(taught.where(share), known, weights, round_, folder)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()

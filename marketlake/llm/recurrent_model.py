@@ -43,9 +43,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _shares(states: np.ndarray, layer: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the wanted output per row, and the probabilities of all outputs times an unknown factor.
+
+    ``states`` end with a 1, which takes the last row of ``layer`` in.
+    """
+    x = states @ layer
+    # States lie between -1 and 1, so exponentials can only get too large or small with large weights.
+    if np.abs(layer).sum(0).max() > 80:
+        x -= x.max(1, keepdims=True)
+    found = x[np.arange(len(x)), wanted]
+    np.exp(x, out=x)
+    return found - np.log(x @ np.ones(x.shape[1], x.dtype)), x
+
+
+def _errors(shares: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Probabilities of all outputs, less 1 for the wanted one."""
+    shares *= 1 / (shares @ np.ones(shares.shape[1], shares.dtype))[:, None]
+    shares[np.arange(len(shares)), wanted] -= 1
+    return shares
 
 
 class Lanes:
@@ -110,7 +126,7 @@ def log_likelihoods(weights: Weights, docs: Sequence[np.ndarray], width: int = 5
     if not len(docs):
         return np.zeros(0)
     lanes = Lanes(docs, width)
-    states = np.empty((len(lanes.targets), HIDDEN), np.float32)
+    states = np.ones((len(lanes.targets), HIDDEN + 1), np.float32)
     state = np.zeros((len(lanes.sizes), HIDDEN), np.float32)
     for at in range(0, int(lanes.sizes[0]), WINDOW):
         active = int((lanes.sizes > at).sum())
@@ -118,7 +134,7 @@ def log_likelihoods(weights: Weights, docs: Sequence[np.ndarray], width: int = 5
         exists = steps < lanes.sizes[:active]
         places = lanes.starts[:active] + np.where(exists, steps, 0)
         found, state = _run(weights, lanes.inputs[places], state[:active])
-        states[places[exists]] = found[exists]
+        states[places[exists], :-1] = found[exists]
     logs = np.empty(len(states), np.float32)
     # Words of one class stand together, so a block meets few classes.
     order = np.argsort(lanes.targets, kind="stable")
@@ -131,11 +147,9 @@ def log_likelihoods(weights: Weights, docs: Sequence[np.ndarray], width: int = 5
 
 
 def _word_logs(weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    rows = np.arange(len(targets))
-    found = _log_softmax(states @ weights["group"][:-1] + weights["group"][-1])[rows, targets // MEMBERS]
+    found, _ = _shares(states, weights["group"], targets // MEMBERS)
     for group, own in _by_class(targets):
-        word = weights["word"][group]
-        found[own] += _log_softmax(states[own] @ word[:-1] + word[-1])[rows[: len(own)], targets[own] % MEMBERS]
+        found[own] += _shares(states[own], weights["word"][group], targets[own] % MEMBERS)[0]
     return found
 
 
@@ -143,68 +157,97 @@ def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, state:
     """Loss of one window, its gradients by going back through the window, and the state after it."""
     kept: list = []
     states, after = _run(weights, inputs, state, kept)
-    flat, wanted, n = states.reshape(-1, HIDDEN), targets.ravel(), HIDDEN
-    grads = {k: np.zeros_like(v) for k, v in weights.items()}
-    rows = np.arange(len(wanted))
-
-    logs = _log_softmax(flat @ weights["group"][:-1] + weights["group"][-1])
-    loss = -float(logs[rows, wanted // MEMBERS].sum())
-    d = np.exp(logs)
-    d[rows, wanted // MEMBERS] -= 1
-    grads["group"][:-1], grads["group"][-1] = flat.T @ d, d.sum(0)
+    wanted, n = targets.ravel(), HIDDEN
+    flat = np.ones((len(wanted), n + 1), states.dtype)
+    flat[:, :-1] = states.reshape(-1, n)
+    grads = {"word": np.zeros_like(weights["word"])}
+
+    groups = wanted // MEMBERS
+    logs, shares = _shares(flat, weights["group"], groups)
+    loss = -float(logs.sum())
+    d = _errors(shares, groups)
+    grads["group"] = flat.T @ d
     back = d @ weights["group"][:-1].T
     for group, own in _by_class(wanted):
-        word = weights["word"][group]
-        logs = _log_softmax(flat[own] @ word[:-1] + word[-1])
-        loss -= float(logs[np.arange(len(own)), wanted[own] % MEMBERS].sum())
-        d = np.exp(logs)
-        d[np.arange(len(own)), wanted[own] % MEMBERS] -= 1
-        grads["word"][group, :-1], grads["word"][group, -1] = flat[own].T @ d, d.sum(0)
+        word, members, given = weights["word"][group], wanted[own] % MEMBERS, flat[own]
+        logs, shares = _shares(given, word, members)
+        loss -= float(logs.sum())
+        d = _errors(shares, members)
+        grads["word"][group] = given.T @ d
         back[own] += d @ word[:-1].T
     outer = back.reshape(states.shape)
 
     dx = np.empty((*inputs.shape, 3 * n), np.float32)
+    da = np.empty_like(dx)
     dh = np.zeros_like(state)
+    begins = inputs == START
     for t in range(len(inputs) - 1, -1, -1):
         before, update, reset, new, inner = kept[t]
         dh = dh + outer[t]
-        dnew = dh * (1 - update) * (1 - new * new)
-        dx[t, :, :n] = dh * (before - new) * update * (1 - update)
-        dx[t, :, n : 2 * n] = dnew * inner * reset * (1 - reset)
+        stay = dh * update
+        dnew = (dh - stay) * (1 - new * new)
+        dx[t, :, :n] = stay * (before - new) * (1 - update)
+        again = dnew * reset
+        dx[t, :, n : 2 * n] = again * inner * (1 - reset)
         dx[t, :, 2 * n :] = dnew
-        da = dx[t].copy()
-        da[:, 2 * n :] *= reset
-        grads["recur"] += before.T @ da
-        dh = dh * update + da @ weights["recur"].T
-        dh[inputs[t] == START] = 0
-    order = np.argsort(inputs, axis=None, kind="stable")
-    words, first = np.unique(inputs.ravel()[order], return_index=True)
-    grads["input"][words] = np.add.reduceat(dx.reshape(-1, 3 * n)[order], first)
+        da[t, :, : 2 * n] = dx[t, :, : 2 * n]
+        da[t, :, 2 * n :] = again
+        dh = stay + da[t] @ weights["recur"].T
+        if begins[t].any():
+            dh[begins[t]] = 0
+    earlier = np.stack([k[0] for k in kept]).reshape(-1, n)
+    grads["recur"] = earlier.T @ da.reshape(-1, 3 * n)
+    by_gate = np.ascontiguousarray(dx.reshape(-1, 3 * n).T)
+    grads["input"] = np.stack([np.bincount(inputs.ravel(), gate, WORDS + 2) for gate in by_gate], axis=1).astype(np.float32)
     return loss, grads, after
 
 
-def train(weights: Weights, docs: Sequence[np.ndarray], rate: float = 0.02, width: int = 64) -> Weights:
-    """One pass over ``docs`` by truncated backpropagation and Adam steps, from ``weights`` on.
-
-    The documents follow each other in ``width`` equal streams, so every step is full.
-    """
-    weights = {k: v.copy() for k, v in weights.items()}
-    if not len(docs):
-        return weights
-    means = {k: np.zeros_like(v) for k, v in weights.items()}
-    squares = {k: np.zeros_like(v) for k, v in weights.items()}
-    targets, inputs, _ = _follow(docs)
-    width = max(1, min(width, len(targets) // WINDOW))
-    length = len(targets) // width
-    streams = [x[: width * length].reshape(width, length).T for x in (inputs, targets)]
-    state = np.zeros((width, HIDDEN), np.float32)
-    for step, at in enumerate(range(0, length, WINDOW), 1):
-        given, wanted = (x[at : at + WINDOW] for x in streams)
-        _, grads, state = gradients(weights, given, wanted, state)
-        pace = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+class Learner:
+    """Learns from documents, some at a time, by truncated backpropagation and Adam steps."""
+
+    def __init__(self, weights: Weights, rate: float = 0.02, width: int = 1024):
+        self.weights = {k: v.copy() for k, v in weights.items()}
+        self.rate, self.width, self.steps = rate, width, 0
+        self._means = {k: np.zeros_like(v) for k, v in weights.items()}
+        self._squares = {k: np.zeros_like(v) for k, v in weights.items()}
+
+    def learn(self, docs: Sequence[np.ndarray]) -> None:
+        """One pass over every word of ``docs``.
+
+        The documents follow each other in equal streams, so every step is full; the last stream is
+        filled up from the beginning. Few words make narrow streams, for the sake of more steps.
+        """
+        targets, inputs, _ = _follow(docs)
+        width = max(1, min(self.width, len(targets) // (64 * WINDOW)))
+        length = -(-len(targets) // width)
+        given, wanted = (np.resize(x, (width, length)).T for x in (inputs, targets))
+        state = np.zeros((width, HIDDEN), np.float32)
+        for at in range(0, length, WINDOW):
+            _, grads, state = gradients(self.weights, given[at : at + WINDOW], wanted[at : at + WINDOW], state)
+            self._step(grads, wanted[at : at + WINDOW].size)
+
+    def _step(self, grads: Weights, words: int) -> None:
+        self.steps += 1
+        pace = float(self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps))
         for k, g in grads.items():
-            g /= wanted.size
-            means[k] += 0.1 * (g - means[k])
-            squares[k] += 0.01 * (g * g - squares[k])
-            weights[k] -= pace * means[k] / (np.sqrt(squares[k]) + 1e-6)
-    return weights
+            mean, square = self._means[k], self._squares[k]
+            g *= 0.1 / words
+            mean *= 0.9
+            mean += g
+            # The share of the newest square is 0.01, as ``g`` is already a tenth.
+            g *= g
+            square *= 0.99
+            square += g
+            np.sqrt(square, out=g)
+            g += 1e-6
+            np.divide(mean, g, out=g)
+            g *= pace
+            self.weights[k] -= g
+
+
+def train(weights: Weights, docs: Sequence[np.ndarray], rate: float = 0.02, width: int = 1024) -> Weights:
+    """The weights after one pass over ``docs``, from ``weights`` on."""
+    learner = Learner(weights, rate, width)
+    if len(docs):
+        learner.learn(docs)
+    return learner.weights

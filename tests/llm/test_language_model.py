@@ -72,6 +72,25 @@ def test_training_learns_a_pattern():
     assert R.log_likelihoods(R.train(start, docs), docs[:9]).sum() > 0.5 * R.log_likelihoods(start, docs[:9]).sum()
 
 
+def test_every_word_is_learned_from(monkeypatch):
+    seen = []
+    slow = R.gradients
+    monkeypatch.setattr(R, "gradients", lambda w, given, wanted, state: seen.append(np.unique(wanted)) or slow(w, given, wanted, state))
+    docs = np.array_split(np.arange(4000), 7)
+    R.Learner(R.first_weights(np.ones(4000), 0.0)).learn(docs)
+    assert set(np.concatenate(seen)) == set(range(4000))
+
+
+def test_every_training_document_is_learned_from(spark, monkeypatch):
+    from marketlake.llm import language_model
+
+    learned = []
+    monkeypatch.setattr(language_model, "_trained", lambda docs, known, weights, *_: learned.extend(docs.collect()) or weights)
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.format_string("text number %s", "id").alias("text"))
+    score_documents(docs, F.col("doc_id") % 4 == 0)
+    assert sorted(r["doc_id"] for r in learned) == [i for i in range(200) if i % 4]
+
+
 def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or "")) + [None]
 
