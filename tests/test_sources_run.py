@@ -80,3 +80,22 @@ def test_lines_may_end_in_carriage_return_and_line_feed(spark, scratch_dir):
     run_source_files(spark, source, [SourceFile("rds", "s.csv", "sellers")], paths)
     rows = TrustedTables.from_zone(spark, paths.trusted).sellers.drop("ingested_at").collect()
     assert [tuple(r) for r in rows] == [("s1", "two\nlines", "SP")]
+
+
+def test_records_are_counted_across_blocks(spark, scratch_dir):
+    from marketlake.sources.csvzone import count_records
+
+    # Made-up records with line breaks, commas and quotes inside and outside quoted fields.
+    records = ['a,b', '1,"x\ny"', '2,"say ""hi"",\n\n,""\n"', '3,5" pipe', '"",""', '4,"""\n"""', '5,plain'] * 9
+    os.makedirs(f"{scratch_dir}/counted")
+    for name, text in {"full": "\n".join(records) + "\n", "header": "a,b\n", "crlf": 'a,b\r\n1,"x\r\ny"\r\n\r\n2,z'}.items():
+        with open(f"{scratch_dir}/counted/{name}.csv", "w", newline="") as f:
+            f.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for block in ("7b", "50b", size):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+            got = {tuple(r) for r in count_records(spark, f"{scratch_dir}/counted/*.csv").collect()}
+            assert got == {("full.csv", len(records) - 1), ("header.csv", 0), ("crlf.csv", 2)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
