@@ -6,11 +6,10 @@ exponent of a base close to 1 (Ertl, "SetSketch", 2021). Sketches of parts merge
 maximum, and two registers agree with a probability close to the sets' Jaccard similarity.
 
 Bands of registers put similar documents into common buckets. Within a bucket, documents are
-compared with a few pivots, the most central ones first, never all with all at once: a large
-group of copies falls together after one pivot, and only buckets that still hold unconnected documents get further pivots,
-eight times as many each time, until every bucket is settled. Before that, unconnected
-documents that have a rare shingle in common are compared directly. All other pairs can share
-only their frequent shingles, which rules out most distant copies before they are paired.
+first compared with its most central one alone, so that a large group of copies falls together
+without being paired. Documents of buckets that still hold several groups are then joined by
+their rarest shingles, across groups only. Where two documents first share a shingle tells how
+many they can share at most, which rules out nearly all copies just below the threshold.
 Candidates that pass a likelihood test on both sketches are confirmed on their full shingle sets.
 """
 
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
@@ -35,8 +34,6 @@ SIMILAR_PERCENT = 85
 REGISTERS, MISSED = 145, 1 / 80_000
 #: Bands compared before all others.
 FIRST_BANDS = 2
-#: A shingle is rare with so many owners at most.
-RARE_OWNERS = 4
 #: Register scale: rate of the exponential hashes, base of the exponents, largest exponent.
 RATE, BASE, LARGEST = 20.0, 1.001, 65_535
 #: Candidates stay unless the sketches make the similarity unlikely by this log-likelihood ratio.
@@ -177,28 +174,44 @@ def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFo
         )
 
 
-def _rare_shingles(nodes: DataFrame, sets: DataFrame, texts: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a, b`` of different roots that share a rare shingle, and ``node, rare``: how many such shingles a node has.
+def _pairs_across(nodes: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder) -> DataFrame:
+    """Pairs ``a, b`` of different groups that can share enough shingles; no link between them is left out.
 
-    ``nodes`` has ``node, root``. A shingle gives six pairs at most, so pairs grow with the texts.
+    ``nodes`` has ``node, root, size``. All documents list their shingles in one order, the rarest
+    first. Behind the first one that two documents share, both must have enough left.
     """
-    found = _texts_of(nodes.select("node"), sets, texts, folder, "rare")
+    found = _texts_of(nodes.select("node"), sets, texts, folder, "across")
     listed = found.mapInArrow(_listed, "node long, shingles array<long>")
     each = folder.write(listed.select("node", F.explode("shingles").alias("shingle")), "shingles")
-    few = each.groupBy("shingle").agg(F.count("*").alias("owners")).where(f"owners <= {RARE_OWNERS}")
-    owned = folder.write(each.join(few, "shingle").join(nodes, "node"), "rare_shingles")
-    folder.drop("rare_texts")
+    owners = each.groupBy("shingle").agg(F.count("*").alias("owners"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("owners", "shingle"))
+    early = folder.write(
+        each.join(owners, "shingle")
+        .withColumn("place", place)
+        .where("owners > 1")
+        .join(nodes, "node")
+        .where(f"100 * (size - place + 1) >= {percent} * size")
+        .select("shingle", "node", "root", "size", "place"),
+        "early_shingles",
+    )
+    folder.drop("across_texts")
     folder.drop("shingles")
-    left, right = (
-        owned.where("owners > 1").select("shingle", F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("a", "b")
+    # Of two documents in different groups, one at least is outside the largest group.
+    groups = early.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = groups.agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+    outside = early.join(largest.where("groups > 1"), "shingle").where("root <> largest")
+    other = early.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "place")))
+    return (
+        outside.join(other, "shingle")
+        .where("root <> other_root")
+        .where(f"(100 + {percent}) * (1 + least(size - place, other_size - other_place)) >= {percent} * (size + other_size)")
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
     )
-    pairs = left.join(right, "shingle").where("a < b AND a_root <> b_root").select("a", "b")
-    return pairs, folder.write(owned.groupBy("node").agg(F.count("*").alias("rare")), "rare_counts")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, folder: RunFolder, name: str) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
-    sides = pairs
+    sides = pairs.distinct()
     for end in ("a", "b"):
         side = sets.select(F.col("node").alias(end), F.col("size").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch"))
         sides = sides.join(side, end)
@@ -219,6 +232,33 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, fo
     return links
 
 
+def _across_groups(rest: DataFrame, roots: DataFrame | None, folder: RunFolder, name: str) -> DataFrame:
+    """Members of the buckets that hold several groups, with their group's ``root``."""
+    if roots is None:
+        labelled = rest.withColumn("root", F.col("node"))
+    else:
+        labelled = rest.join(roots, "node", "left").select(*rest.columns, F.coalesce("root", "node").alias("root"))
+    labelled = folder.write(labelled, name)
+    ends = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return labelled.join(ends.where("low < high").select("bucket"), "bucket")
+
+
+def _joined(roots: DataFrame | None, links: DataFrame, folder: RunFolder, name: str) -> DataFrame:
+    """``node, root`` of all groups after ``links`` connect some of them."""
+    if roots is None:
+        return connected_components(links, folder, name)
+    if links.isEmpty():
+        return roots
+    ends = links
+    for end in ("a", "b"):
+        known = roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+        ends = ends.join(known, end, "left").withColumn(end, F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
+    moved = connected_components(ends, folder, name)
+    onward = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
+    before = roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return folder.write(before.unionByName(moved.join(roots, "node", "left_anti")), f"{name}_all")
+
+
 def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[DataFrame, DataFrame]:
     """Per document its set size and set, and per set the group's first document."""
     folder = RunFolder(docs.sparkSession, "near-duplicates")
@@ -248,58 +288,26 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[
     crowd = folder.write(members.join(shared, "bucket"), "crowd")
     # The original of many copies shares more buckets with more documents than any copy does.
     central = folder.write(crowd.groupBy("node").agg((-F.sum("n")).alias("order")), "central")
-    # ``common``: the most shingles that a document can share with those it is still to be compared with.
-    rest = crowd.join(central, "node").select("band", "bucket", "node", "order", "size", F.col("size").alias("common"))
-
-    links = roots = None
-    step, per_bucket = 0, 1
-    while True:
-        step += 1
-        if roots is None:
-            labelled = rest.withColumn("root", F.col("node"))
-        else:
-            labelled = rest.join(roots, "node", "left").select(*rest.columns, F.coalesce("root", "node").alias("root"))
-        rest = folder.write(labelled, f"rest_{step}")
-        mixed = folder.write(
-            rest.groupBy("bucket")
-            .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least_size"))
-            .where("low < high")
-            .select("bucket", "least_size"),
-            f"mixed_{step}",
-        )
-        if roots is not None and mixed.isEmpty():
-            break
-        rest = rest.join(mixed, "bucket")
-        close = None
-        if step == 3:
-            nodes = folder.write(rest.select("node", "root").distinct(), "unsettled")
-            close, rare = _rare_shingles(nodes, sets, texts, folder)
-            rest = rest.join(rare, "node", "left").withColumn("common", F.expr("size - coalesce(rare, 0)")).drop("rare")
-        # Too few for even the smallest document of the bucket.
-        rest = rest.where(f"100 * common >= {percent} * (size + greatest(least_size, common) - common)").drop("least_size")
+    rest = crowd.join(central, "node").select("band", "bucket", "node", "order", "size")
+
+    roots = None
+    for step in (1, 2):
         # The first bands connect most copies, so the other bands have few pairs left to compare.
-        now = rest.where(F.col("band") < FIRST_BANDS) if step == 1 else rest
-        place = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(per_bucket))
-        pivots = folder.write(
-            now.groupBy("bucket", place.alias("place"))
-            .agg(F.min(F.struct("order", "node", "root", "size", "common")).alias("p"))
-            .select("bucket", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("root", "size", "common"))),
-            f"pivots_{step}",
-        )
+        members = rest.where(F.col("band") < FIRST_BANDS) if step == 1 else rest
+        now = _across_groups(members, roots, folder, f"rest_{step}")
+        pivot = F.min(F.struct("order", "node", "root", "size")).alias("p")
+        pivots = now.groupBy("bucket").agg(pivot).select("bucket", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("node", "root", "size")))
         pairs = (
-            now.join(pivots, "bucket")
+            now.join(folder.write(pivots, f"pivots_{step}"), "bucket")
             .where("root <> pivot_root")
-            .where(f"(100 + {percent}) * least(common, pivot_common) >= {percent} * (size + pivot_size)")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            .where(f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)")
+            .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
         )
-        pairs = (pairs if close is None else pairs.unionByName(close)).distinct()
-        found = _links(pairs, sets, texts, percent, folder, f"round_{step}")
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links, folder, f"groups_{step}")
-        used = pivots.select("bucket", F.col("pivot").alias("node"))
-        rest = rest.drop("root").join(used, ["bucket", "node"], "left_anti")
-        if step > 1:
-            per_bucket *= 8
+        roots = _joined(roots, _links(pairs, sets, texts, percent, folder, f"round_{step}"), folder, f"groups_{step}")
+
+    nodes = folder.write(_across_groups(rest, roots, folder, "rest_3").select("node", "root", "size").distinct(), "unsettled")
+    pairs = _pairs_across(nodes, sets, texts, percent, folder)
+    roots = _joined(roots, _links(pairs, sets, texts, percent, folder, "round_3"), folder, "groups_3")
 
     linked = sets.select("node", "first").join(roots, "node")
     heads = folder.write(linked.groupBy("root").agg(F.min("first").alias("head")), "heads")
