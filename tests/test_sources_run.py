@@ -99,3 +99,28 @@ def test_records_are_counted_across_blocks(spark, scratch_dir):
             assert got == {("full.csv", len(records) - 1), ("header.csv", 0), ("crlf.csv", 2)}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_file_is_parsed_by_blocks(spark, scratch_dir):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from marketlake.sources.csvzone import read_csv, read_large_csv
+
+    # Made-up records with line breaks, commas and quotes inside quoted fields, and an invalid byte.
+    records = ['1,"x\ny"', '2,"say ""hi"",\n\n,""\n"', '3,é" pipe', '4,""', '5,', '"6","""\n"""', "", '7, plain ', '8,\udcff'] * 9
+    schema = _parse_datatype_string("a int, b string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for name, header, end in (("lf", "a,b", "\n"), ("crlf", "a,b", "\r\n"), ("long header", '"a\nor\nid",b', "\n"), ("empty", None, "\n")):
+            path = f"{scratch_dir}/{name}.csv"
+            with open(path, "w", newline="", encoding="utf-8", errors="surrogateescape") as f:
+                f.write("\n".join([header, *records] if header else ["a,b", ""]).replace("\n", end) + end)
+            expected = sorted(map(repr, read_csv(spark, path, schema, end != "\n").collect()))
+            assert len(expected) == (72 if header else 0)
+            for block in ("7b", "50b", size):
+                spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+                got = read_large_csv(spark, path, schema, end != "\n")
+                assert sorted(map(repr, got.collect())) == expected, (name, block)
+                assert block == size or not header or got.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
