@@ -38,7 +38,7 @@ LAYOUT = {
 }
 
 #: Words whose ids a task remembers, and bytes of text that it encodes together.
-REMEMBERED_WORDS, ENCODED_BYTES = 250_000, 8 << 20
+REMEMBERED_WORDS, ENCODED_BYTES = 250_000, 4 << 20
 
 _LETTER, _DIGIT, _SIGN = "A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԣ", "0-9", r"""!"#$%&()*+,./:;=>?@\[\\\]^_`{|}~\-"""
 #: Words, numbers, signs and line ends that surely end where the match ends; else, what comes
@@ -144,7 +144,8 @@ class WordEncoder(dict):
         places = np.insert(places, begins[1:], len(ids) - 1)
         bounds = np.cumsum([0, *map(len, ids)]) // 4
         table = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-        sizes = np.add.reduceat(np.diff(bounds)[places], first + np.arange(len(texts)))
+        del split, coded, words, spaced, ids
+        sizes = np.add.reduceat(np.diff(bounds).astype(np.int32)[places], first + np.arange(len(texts)))
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), table.take(pa.array(places)).flatten())
 
 
@@ -176,6 +177,9 @@ def _tokenize(tokenizer_file: str, end_id: int):
                     names=["doc_id", "part", "part_offset", "token_ids"],
                 )
                 offset += int(bounds[-1])
+                # Python workers live on, and Arrow would keep each block's memory for them.
+                del encoded, bounds
+                pa.default_memory_pool().release_unused()
 
     return run
 
