@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import ROW_KEY, RunFolder, brief_shuffles, early_filter, read_table, with_row_key
-from marketlake.llm.suffix_order import suffix_array
+from marketlake.llm.suffix_order import prefix_ranks
 
 STRING, GRAM = 100, 40
 #: Pieces put in suffix order together, and pieces sent to Spark at once.
@@ -90,11 +90,11 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     text = b"".join(contents)
     bounds = np.cumsum([0, *map(len, contents)])
     owner = np.repeat(np.arange(len(contents)), np.diff(bounds))
-    order = np.array(suffix_array(text), np.int64)
+    ranks = prefix_ranks(text, STRING)
+    order = np.argsort(ranks, kind="stable")
     order = order[order + STRING <= bounds[owner[order] + 1]]
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), STRING)[order]
-    new = np.append(True, (strings[1:] != strings[:-1]).any(axis=1))
-    earliest = np.minimum.reduceat(order, np.flatnonzero(new))
+    new = np.append(True, np.diff(ranks[order]) != 0)
+    earliest = order[new]
     repeats = np.sort(order[order != earliest[np.cumsum(new) - 1]])
     breaks = np.diff(repeats) != 1
     begin, end = repeats[np.append(True, breaks)[: len(repeats)]], repeats[np.append(breaks, True)[: len(repeats)]]

@@ -1,62 +1,44 @@
-"""Suffix arrays by grouping suffixes under their Lyndon prefix, in linear time without recursion."""
+"""Suffix arrays by doubling: order by a short prefix first, then by prefixes twice as long."""
 
 from __future__ import annotations
 
+import numpy as np
 
-def suffix_array(text: bytes) -> list[int]:
-    """Start positions of all suffixes of ``text`` in lexicographic order.
-
-    Suffixes begin in one group per letter. Groups are finished from the greatest down. For each
-    suffix of a group, pointers lead to the nearest earlier suffix of a smaller group; that one's
-    prefix now reaches over the finished ones that follow it, so it moves to a new group just
-    above its old one, the higher the more it reached over. In the end a group holds the suffixes
-    with one Lyndon prefix. Within a group they are ordered as what follows the prefix: walking
-    the finished part of the order, each suffix places those whose prefix ends at it.
+#: Letters that fit in one 63-bit number, with a digit for the end of the text.
+PACKED = 7
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys in ascending order."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1])[: len(keys)])
+    return places
+
+
+def prefix_ranks(text: bytes, width: int) -> np.ndarray:
+    """Every suffix's rank by its first ``width`` letters; suffixes that share them share the rank.
+
+    A suffix that ends sooner comes before those that go on.
     """
-    n, letters = len(text), sorted(set(text))
-    group = list(map({letter: g for g, letter in enumerate(letters)}.get, text))
-    members: list[list[int]] = [[] for _ in letters]
-    for i, g in enumerate(group):
-        members[g].append(i)
-    width = [1] * len(letters)
-    below, above = list(range(-1, len(letters) - 1)), list(range(1, len(letters) + 1))
-    smaller, finished = [-1] * n, bytearray(n)
-    free, begin, current = {}, n, len(letters) - 1
-    while current >= 0:
-        # A suffix that has moved on is still listed in its old group.
-        own = [i for i in members[current] if group[i] == current]
-        members[current] = []
-        begin -= len(own)
-        free[current] = begin
-        reached: dict[int, int] = {}
-        for i in own:
-            j = i - 1
-            while j >= 0 and finished[j]:
-                j = smaller[j]
-            smaller[i], finished[i] = j, 1
-            if j >= 0:
-                reached[j] = reached.get(j, 0) + 1
-        moves: dict[int, dict[int, list[int]]] = {}
-        for j, times in reached.items():
-            moves.setdefault(group[j], {}).setdefault(times, []).append(j)
-        for old, by_times in moves.items():
-            for times in sorted(by_times, reverse=True):
-                new, upper = len(members), above[old]
-                members.append(by_times[times])
-                width.append(width[old] + times * width[current])
-                below.append(old)
-                above.append(upper)
-                below[upper] = above[old] = new
-                for j in by_times[times]:
-                    group[j] = new
-        current = below[current]
-
-    order = [0] * n
-    for rank in range(-1, n):
-        end = order[rank] if rank >= 0 else n
-        j = end - 1
-        while j >= 0 and j + width[group[j]] == end:
-            order[free[group[j]]] = j
-            free[group[j]] += 1
-            j = smaller[j]
-    return order
+    n, known = len(text), min(width, PACKED)
+    letters = np.zeros(n + PACKED, np.int64)
+    letters[:n] = np.frombuffer(text, np.uint8)
+    letters[:n] += 1
+    keys = np.zeros(n, np.int64)
+    for k in range(known):
+        keys = keys * 512 + letters[k : n + k]
+    ranks = _places(keys)
+    while known < width and ranks.max(initial=0) < n - 1:
+        # The next letters are the first ones of a later suffix, whose rank is known.
+        step = min(known, width - known)
+        keys = ranks * (n + 1)
+        keys[: n - step] += ranks[step:] + 1
+        ranks, known = _places(keys), known + step
+    return ranks
+
+
+def suffix_array(text: bytes) -> list[int]:
+    """Start positions of all suffixes of ``text`` in lexicographic order."""
+    return np.argsort(prefix_ranks(text, len(text))).tolist()

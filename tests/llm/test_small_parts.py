@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from marketlake.llm import licenses, mixing, near_duplicates, quality, toxicity
 from marketlake.llm.staging import ROW_KEY
-from marketlake.llm.suffix_order import suffix_array
+from marketlake.llm.suffix_order import prefix_ranks, suffix_array
 
 
 def test_suffix_order_equals_sorted_suffixes():
@@ -21,6 +21,15 @@ def test_suffix_order_equals_sorted_suffixes():
     assert suffix_array(b"a" * 100_000) == list(range(99_999, -1, -1))
 
 
+def test_suffixes_that_begin_alike_share_a_rank():
+    draw = random.Random(5)
+    for width in (1, 7, 9, 30, 100):
+        text = bytes(draw.choices(b"\x00a\xff", k=20)) * 9 + b"a"
+        begins = [text[i : i + width] for i in range(len(text))]
+        places = {begin: place for place, begin in enumerate(sorted(set(begins)))}
+        assert prefix_ranks(text, width).tolist() == [places[begin] for begin in begins]
+
+
 def test_sketches_merge_by_maximum_and_agree_as_often_as_sets_are_similar():
     draw = np.random.default_rng(5)
     common, left, right = (draw.integers(0, 2**63, n, dtype=np.uint64) for n in (900, 50, 50))
