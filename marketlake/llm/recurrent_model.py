@@ -39,27 +39,28 @@ def first_weights(counts: Sequence[float], other: float, seed: int = 1) -> Weigh
     return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _large(layers: np.ndarray) -> np.ndarray:
+    """Whether a layer's weights, or those of each layer, are so large that exponentials of its sums could overflow."""
+    return np.abs(layers).sum(-2).max(-1) > 80
 
 
-def _shares(states: np.ndarray, layer: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the wanted output per row, and the probabilities of all outputs times an unknown factor.
+def _shares(states: np.ndarray, layer: np.ndarray, wanted: np.ndarray, large: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of the wanted output per row, the probabilities of all outputs times a factor, and that factor.
 
-    ``states`` end with a 1, which takes the last row of ``layer`` in.
+    ``states`` end with a 1, which takes the last row of ``layer`` in. They lie between -1 and 1.
     """
     x = states @ layer
-    # States lie between -1 and 1, so exponentials can only get too large or small with large weights.
-    if np.abs(layer).sum(0).max() > 80:
+    if large:
         x -= x.max(1, keepdims=True)
     found = x[np.arange(len(x)), wanted]
     np.exp(x, out=x)
-    return found - np.log(x @ np.ones(x.shape[1], x.dtype)), x
+    totals = x @ np.ones(x.shape[1], x.dtype)
+    return found - np.log(totals), x, totals
 
 
-def _errors(shares: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _errors(shares: np.ndarray, totals: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Probabilities of all outputs, less 1 for the wanted one."""
-    shares *= 1 / (shares @ np.ones(shares.shape[1], shares.dtype))[:, None]
+    shares *= (1 / totals)[:, None]
     shares[np.arange(len(shares)), wanted] -= 1
     return shares
 
@@ -90,30 +91,48 @@ def _follow(docs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return targets, inputs, begins
 
 
-def _run(weights: Weights, inputs: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """States after each step, and the last one; ``keep`` receives what the way back needs."""
-    h, recur, n = state, weights["recur"], HIDDEN
-    given = weights["input"][inputs]
+def _run(by_gate: np.ndarray, recur: np.ndarray, inputs: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """States after each step, and the last one; ``keep`` receives what the way back needs.
+
+    Hidden units come first in all arrays, streams last, so that numpy works on long rows.
+    ``by_gate`` holds the input weights the same way.
+    """
+    h, n = state, HIDDEN
+    given = by_gate.take(inputs, axis=1, mode="clip")
     begins = inputs == START
-    states = np.empty((*inputs.shape, n), np.float32)
+    fresh = begins.any(axis=1).tolist()
+    # A sigmoid is half a tanh of half its argument, plus a half.
+    given[: 2 * n] *= 0.5
+    onward = recur.T.copy()
+    onward[: 2 * n] *= 0.5
+    states = np.empty((n, *inputs.shape), np.float32)
     for t in range(len(inputs)):
-        if begins[t].any():
-            h = np.where(begins[t][:, None], np.float32(0), h)
-        a, x = h @ recur, given[t]
-        gates = _sigmoid(x[:, : 2 * n] + a[:, : 2 * n])
-        update, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + reset * a[:, 2 * n :])
+        if fresh[t]:
+            h = np.where(begins[t], np.float32(0), h)
+        a, x = onward @ h, given[:, t]
+        gates, inner = a[: 2 * n], a[2 * n :]
+        gates += x[: 2 * n]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        update, reset = gates[:n], gates[n:]
+        new = reset * inner
+        new += x[2 * n :]
+        np.tanh(new, out=new)
+        change = h - new
         if keep is not None:
-            keep.append((h, update, reset, new, a[:, 2 * n :]))
-        h = states[t] = new + update * (h - new)
+            keep.append((h, change, update, reset, new, inner))
+        h = change * update
+        h += new
+        states[:, t] = h
     return states, h
 
 
 def _by_class(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Places whose targets share a class of several words."""
-    groups = targets // MEMBERS
+    groups = (targets // MEMBERS).astype(np.uint8)  # few bits are sorted fastest
     order = np.argsort(groups, kind="stable")
-    edges = np.searchsorted(groups[order], np.arange(CLASSES + 1))
+    edges = np.append(0, np.cumsum(np.bincount(groups, minlength=CLASSES)[:CLASSES]))
     for group in np.flatnonzero(np.diff(edges)):
         yield group, order[edges[group] : edges[group + 1]]
 
@@ -127,79 +146,89 @@ def log_likelihoods(weights: Weights, docs: Sequence[np.ndarray], width: int = 5
         return np.zeros(0)
     lanes = Lanes(docs, width)
     states = np.ones((len(lanes.targets), HIDDEN + 1), np.float32)
-    state = np.zeros((len(lanes.sizes), HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, len(lanes.sizes)), np.float32)
+    by_gate = np.ascontiguousarray(weights["input"].T)
     for at in range(0, int(lanes.sizes[0]), WINDOW):
         active = int((lanes.sizes > at).sum())
         steps = at + np.arange(WINDOW)[:, None]
         exists = steps < lanes.sizes[:active]
         places = lanes.starts[:active] + np.where(exists, steps, 0)
-        found, state = _run(weights, lanes.inputs[places], state[:active])
-        states[places[exists], :-1] = found[exists]
+        found, state = _run(by_gate, weights["recur"], lanes.inputs[places], state[:, :active])
+        found = np.ascontiguousarray(found.reshape(HIDDEN, -1).T)
+        states[places[exists], :-1] = found if exists.all() else found[exists.ravel()]
     logs = np.empty(len(states), np.float32)
+    large = _large(weights["group"]), _large(weights["word"])
     # Words of one class stand together, so a block meets few classes.
-    order = np.argsort(lanes.targets, kind="stable")
+    order = np.argsort(lanes.targets.astype(np.uint16), kind="stable")
     for at in range(0, len(order), BLOCK):
         own = order[at : at + BLOCK]
-        logs[own] = _word_logs(weights, states[own], lanes.targets[own])
+        logs[own] = _word_logs(weights, states[own], lanes.targets[own], *large)
     totals = np.empty(len(docs))
     totals[lanes.order] = np.add.reduceat(logs, lanes.begins, dtype=np.float64)
     return totals
 
 
-def _word_logs(weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    found, _ = _shares(states, weights["group"], targets // MEMBERS)
+def _word_logs(weights: Weights, states: np.ndarray, targets: np.ndarray, large: bool, large_words: np.ndarray) -> np.ndarray:
+    found = _shares(states, weights["group"], targets // MEMBERS, large)[0]
     for group, own in _by_class(targets):
-        found[own] += _shares(states[own], weights["word"][group], targets[own] % MEMBERS)[0]
+        found[own] += _shares(states[own], weights["word"][group], targets[own] % MEMBERS, large_words[group])[0]
     return found
 
 
 def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
     """Loss of one window, its gradients by going back through the window, and the state after it."""
     kept: list = []
-    states, after = _run(weights, inputs, state, kept)
+    states, after = _run(np.ascontiguousarray(weights["input"].T), weights["recur"], inputs, state.T, kept)
     wanted, n = targets.ravel(), HIDDEN
     flat = np.ones((len(wanted), n + 1), states.dtype)
-    flat[:, :-1] = states.reshape(-1, n)
+    flat[:, :-1] = states.reshape(n, -1).T
     grads = {"word": np.zeros_like(weights["word"])}
 
     groups = wanted // MEMBERS
-    logs, shares = _shares(flat, weights["group"], groups)
+    logs, *shares = _shares(flat, weights["group"], groups, _large(weights["group"]))
     loss = -float(logs.sum())
-    d = _errors(shares, groups)
+    d = _errors(*shares, groups)
     grads["group"] = flat.T @ d
     back = d @ weights["group"][:-1].T
+    large = _large(weights["word"])
     for group, own in _by_class(wanted):
         word, members, given = weights["word"][group], wanted[own] % MEMBERS, flat[own]
-        logs, shares = _shares(given, word, members)
+        logs, *shares = _shares(given, word, members, large[group])
         loss -= float(logs.sum())
-        d = _errors(shares, members)
+        d = _errors(*shares, members)
         grads["word"][group] = given.T @ d
         back[own] += d @ word[:-1].T
-    outer = back.reshape(states.shape)
+    outer = np.ascontiguousarray(back.T).reshape(states.shape)
 
-    dx = np.empty((*inputs.shape, 3 * n), np.float32)
-    da = np.empty_like(dx)
-    dh = np.zeros_like(state)
+    # Slopes of the three gates' sums, and of the state before each step; the last gate takes its two sums apart.
+    da = np.empty((3 * n, *inputs.shape), np.float32)
+    dnews, earlier = np.empty((2, n, *inputs.shape), np.float32)
+    dh = np.zeros_like(after)
     begins = inputs == START
+    fresh = begins.any(axis=1).tolist()
     for t in range(len(inputs) - 1, -1, -1):
-        before, update, reset, new, inner = kept[t]
-        dh = dh + outer[t]
+        earlier[:, t], change, update, reset, new, inner = kept[t]
+        dh += outer[:, t]
         stay = dh * update
-        dnew = (dh - stay) * (1 - new * new)
-        dx[t, :, :n] = stay * (before - new) * (1 - update)
-        again = dnew * reset
-        dx[t, :, n : 2 * n] = again * inner * (1 - reset)
-        dx[t, :, 2 * n :] = dnew
-        da[t, :, : 2 * n] = dx[t, :, : 2 * n]
-        da[t, :, 2 * n :] = again
-        dh = stay + da[t] @ weights["recur"].T
-        if begins[t].any():
-            dh[begins[t]] = 0
-    earlier = np.stack([k[0] for k in kept]).reshape(-1, n)
-    grads["recur"] = earlier.T @ da.reshape(-1, 3 * n)
-    by_gate = np.ascontiguousarray(dx.reshape(-1, 3 * n).T)
-    grads["input"] = np.stack([np.bincount(inputs.ravel(), gate, WORDS + 2) for gate in by_gate], axis=1).astype(np.float32)
-    return loss, grads, after
+        dh -= stay
+        # What a gate passes on is ``x - x * gate``: its own slope without another array.
+        new *= new
+        new *= dh
+        dnew = np.subtract(dh, new, out=dnews[:, t])
+        again = np.multiply(dnew, reset, out=da[2 * n :, t])
+        change *= dh
+        np.multiply(change, update, out=da[:n, t])
+        inner *= again
+        reset *= inner
+        np.subtract(inner, reset, out=da[n : 2 * n, t])
+        dh = weights["recur"] @ da[:, t]
+        dh += stay
+        if fresh[t]:
+            dh[:, begins[t]] = 0
+    grads["recur"] = earlier.reshape(n, -1) @ da.reshape(3 * n, -1).T
+    words, gates = inputs.ravel(), (*da[: 2 * n], *dnews)
+    grads["input"] = np.stack([np.bincount(words, gate.ravel(), WORDS + 2) for gate in gates], axis=1).astype(np.float32)
+    return loss, grads, after.T
 
 
 class Learner:

@@ -66,6 +66,17 @@ def test_gradients_equal_differences(weights):
         assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-2, rel=0.05, abs=1e-4)
 
 
+def test_weights_are_judged_once_for_all_classes(monkeypatch):
+    judged, large = [], R._large
+    monkeypatch.setattr(R, "_large", lambda layers: judged.append(layers.shape) or large(layers))
+    words = np.arange(R.WORDS).reshape(16, -1)
+    R.gradients(R.first_weights(np.ones(R.WORDS), 1.0), words, words, np.zeros((words.shape[1], R.HIDDEN), np.float32))
+    assert len(judged) == 2
+    # Weights far too large for plain exponentials.
+    huge = {k: v * 1e4 for k, v in R.first_weights(np.arange(1, 301), 40.0).items()}
+    assert np.isfinite(R.log_likelihoods(huge, [np.arange(300)])).all()
+
+
 def test_training_learns_a_pattern():
     docs = [np.array([1, 2, 3] * 20 + [0]) for _ in range(1500)]
     start = R.first_weights(np.bincount(np.concatenate(docs)), 0.0)
